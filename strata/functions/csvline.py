@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field, with the comma that precedes it (none for the first field).
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# One field with the comma before it; the line gets a leading comma so that
+# every match is at least one character long and empty fields are kept.
+_FIELD = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
 _QUOTED = r'^"((?:[^"]|"")*)"$'
 
 
@@ -28,7 +29,7 @@ def is_blank(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """Array of the line's fields, unquoted; empty fields stay empty strings."""
-    raw = F.regexp_extract_all(line, F.lit(_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(

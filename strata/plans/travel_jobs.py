@@ -429,3 +429,26 @@ def travel_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
         flow.merge_latest(through_batch=batches[len(batches) // 2 - 1])
     flow.apply_history()
     return flow.merge_latest()
+
+
+def csv_gzip_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each raw load as gzip CSV files and read them back by the CSV load's rules."""
+    from strata.sources.stage import read_stage, write_travel_csv
+
+    stage = new_workspace(spark, "csv_gzip_export")
+    raw = _t(spark, data_dir, "travel_raw")
+    write_travel_csv(raw, stage)
+    lines = staged_csv.eligible_lines(read_stage(spark, stage))
+    parsed = staged_csv.parse(lines)
+    batch = F.regexp_extract(F.col("file_path"), r"travel_history_(\d+)_\d+\.csv(\.gz)?$", 1).cast("bigint")
+    return parsed.where(F.col("reason").isNull()).select(
+        "person_id", "person_name", "flight_id", "source", "destination", "travel_date", batch.alias("batch_id")
+    )
+
+
+CSV_GZIP_EXPORT_SQL = """
+SELECT NULLIF(person_id, '') AS person_id, NULLIF(person_name, '') AS person_name,
+       NULLIF(flight_id, '') AS flight_id, NULLIF(source, '') AS source,
+       NULLIF(destination, '') AS destination, travel_date, batch_id
+FROM travel_raw
+"""

@@ -7,14 +7,15 @@ chain key plus the leading sort columns, e.g. a person's rows of one load and
 one travel date):
 
 1. a window per segment gives every row but the segment's last its successor;
-2. one aggregate row per segment (its first value) goes through a second,
-   small window per chain to find the next segment's first value;
+2. each segment's first value -- from a partial hash aggregate when the
+   segment's values agree, by ordering only the segments where they differ --
+   goes through a second, small window per chain to find the next segment's
+   first value;
 3. the segments' last rows take that value through an equi-join on the
    segment key.
 
-The big side is shuffled once, on the segment key; the aggregate and the join
-reuse that partitioning, and only per-segment summaries cross the chain
-window.
+The rows are shuffled in full once, on the segment key; the join reuses that
+partitioning, and only one row per segment crosses the other shuffles.
 """
 
 from __future__ import annotations
@@ -45,16 +46,31 @@ def lead_in_chain(
     helpers = {**chain, **segment}
     d = df.select("*", *[e.alias(n) for n, e in helpers.items()], value.alias("_lead_v"))
 
-    rest_sort = [F.col(c).asc_nulls_first() for c in rest_order]
-    rest_struct = F.struct(*[F.col(c) for c in rest_order]) if rest_order else F.lit(0)
-    w_seg = Window.partitionBy(*seg_names).orderBy(*rest_sort) if rest_order else Window.partitionBy(*seg_names).orderBy(F.lit(0))
-    d = d.withColumn("_lead_local", F.lead(F.struct(F.col("_lead_v").alias("v")), 1).over(w_seg))
+    rest_sort = [F.col(c).asc_nulls_first() for c in rest_order] or [F.lit(0)]
+    w_seg = Window.partitionBy(*seg_names).orderBy(*rest_sort)
+    local = d.withColumn("_lead_local", F.lead(F.struct(F.col("_lead_v").alias("v")), 1).over(w_seg))
 
-    firsts = d.groupBy(*seg_names).agg(F.min_by("_lead_v", rest_struct).alias("_lead_first"))
+    # First value of each segment. Usually every row of a segment carries the
+    # same value, which a hash aggregate (partial, so cheap to shuffle) finds;
+    # only segments whose values differ are ordered row by row.
+    spread = d.groupBy(*seg_names).agg(
+        F.min("_lead_v").alias("_lo"), F.max("_lead_v").alias("_hi"),
+        F.count_if(F.col("_lead_v").isNull()).alias("_nulls"),
+    )
+    same = (F.col("_lo") == F.col("_hi")) & (F.col("_nulls") == 0)
+    uniform = spread.where(same).select(*seg_names, F.col("_lo").alias("_lead_first"))
+    varying = spread.where(~same).select(*seg_names)
+    rest_struct = F.struct(*[F.col(c) for c in rest_order]) if rest_order else F.lit(0)
+    exact = (
+        d.join(varying, on=seg_names, how="left_semi")
+        .groupBy(*seg_names)
+        .agg(F.min_by("_lead_v", rest_struct).alias("_lead_first"))
+    )
+    firsts = uniform.unionByName(exact)
     w_chain = Window.partitionBy(*chain_names).orderBy(*[F.col(c) for c in segment])
     nexts = firsts.select(*seg_names, F.lead("_lead_first", 1).over(w_chain).alias("_lead_next"))
 
-    joined = d.join(nexts, on=seg_names, how="left")
+    joined = local.join(nexts, on=seg_names, how="left")
     result = joined.withColumn(
         out,
         F.when(F.col("_lead_local").isNotNull(), F.col("_lead_local.v")).otherwise(F.col("_lead_next")),

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,22 +62,31 @@ class TableState:
 
 @dataclass
 class TableStore:
-    """Target tables and their commit logs under one root folder."""
+    """Target tables and their commit logs under one root folder.
+
+    One job writes a store at a time. The log of each table is read once and
+    then kept in memory, updated by this store's own commits.
+    """
 
     spark: SparkSession
     root: str
+    _cache: dict = field(default_factory=dict, repr=False)
 
     def _log_path(self, table: str) -> str:
         return f"{self.root}/{table}/_log"
 
     def _log_rows(self, table: str) -> list:
+        if table in self._cache:
+            return self._cache[table]
         try:
             df = self.spark.read.schema(_LOG_SCHEMA).json(self._log_path(table))
-            return sorted(df.collect(), key=lambda r: r["seq"])
+            rows = sorted((r.asDict() for r in df.collect()), key=lambda r: r["seq"])
         except Exception as exc:  # no log yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+            rows = []
+        self._cache[table] = rows
+        return rows
 
     def state(self, table: str) -> TableState:
         rows = self._log_rows(table)
@@ -96,9 +105,10 @@ class TableStore:
         return TableState(paths, rows[-1]["value"], values, True, replaced)
 
     def _commit(self, table: str, kind: str, path: str, value: int | None) -> None:
-        seq = len(self._log_rows(table))
-        row = [(seq, kind, path, None if value is None else int(value), dt.datetime.now())]
-        self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").json(self._log_path(table))
+        rows = self._log_rows(table)
+        row = (len(rows), kind, path, None if value is None else int(value), dt.datetime.now())
+        self.spark.createDataFrame([row], _LOG_SCHEMA).coalesce(1).write.mode("append").json(self._log_path(table))
+        self._cache[table] = rows + [dict(zip(_LOG_SCHEMA.names, row))]
 
     def _new_folder(self, table: str, tag: str) -> str:
         return f"{self.root}/{table}/{tag}-{uuid.uuid4().hex[:12]}"

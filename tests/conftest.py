@@ -1,15 +1,10 @@
-"""Shared fixtures: one local Spark session, the test-data folder, and result comparison."""
+"""Shared fixtures: one local Spark session and the test-data folders."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import glob
 import os
 import tempfile
-from collections import Counter
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -46,44 +41,3 @@ def odd_dir(data_root) -> str:
     return os.path.join(data_root, "odd")
 
 
-def _norm(v):
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None).isoformat()
-    if isinstance(v, dt.date):
-        return v.isoformat()
-    if isinstance(v, float):
-        return round(v, 9)
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 9)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def duck(sql: str, data_dir: str):
-    """Run ``sql`` in DuckDB with every table of ``data_dir`` registered as a view."""
-    con = duckdb.connect()
-    for path in glob.glob(os.path.join(data_dir, "*.parquet")):
-        name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    rel = con.execute(sql)
-    cols = [d[0] for d in rel.description]
-    return cols, rel.fetchall()
-
-
-def assert_same_rows(df, sql: str, data_dir: str, ordered: bool = False):
-    cols, expected = duck(sql, data_dir)
-    assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
-    got = [tuple(_norm(v) for v in r) for r in df.collect()]
-    exp = [tuple(_norm(v) for v in r) for r in expected]
-    if ordered:
-        assert got == exp
-    else:
-        cg, ce = Counter(got), Counter(exp)
-        missing = list((ce - cg).elements())[:5]
-        extra = list((cg - ce).elements())[:5]
-        assert cg == ce, f"rows differ: {len(got)} vs {len(exp)}; missing {missing}; extra {extra}"
-
-
-def rows(df):
-    return Counter(tuple(_norm(v) for v in r) for r in df.collect())

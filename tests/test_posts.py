@@ -10,7 +10,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same_rows, duck, rows
+from strata_test_helpers import assert_same_rows, duck, rows
 from strata.operators import posts
 from strata.plans import posts_jobs
 from strata.plans.posts import PAYLOAD_SCHEMA, POST_HISTORY_SCHEMA

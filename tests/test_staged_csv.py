@@ -12,7 +12,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 
-from conftest import assert_same_rows, rows
+from strata_test_helpers import assert_same_rows, rows
 from strata.operators import staged_csv
 from strata.plans import travel_jobs
 from strata.sources.stage import read_stage

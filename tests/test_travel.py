@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, rows
+from strata_test_helpers import assert_same_rows, rows
 from strata.operators import travel_history, travel_latest
 from strata.plans import travel_jobs
 from strata.plans.travel import TRAVEL_HISTORY_SCHEMA, TRAVEL_LATEST_SCHEMA, TRAVEL_RAW_SCHEMA, TravelFlow

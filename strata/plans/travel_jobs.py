@@ -452,3 +452,16 @@ SELECT NULLIF(person_id, '') AS person_id, NULLIF(person_name, '') AS person_nam
        NULLIF(destination, '') AS destination, travel_date, batch_id
 FROM travel_raw
 """
+
+
+def travel_merge_to_table_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-load change rows (history closes and inserts, latest updates and inserts) for a MERGE.
+
+    With a table format that supports row-level merge, pass these rows to
+    :func:`strata.operators.merge_changes.merge_into_tables` instead of
+    rewriting the history and latest tables for every load.
+    """
+    from strata.operators import merge_changes
+
+    raw = _t(spark, data_dir, "travel_raw")
+    return merge_changes.all_changes(_t(spark, data_dir, "travel_latest"), raw)

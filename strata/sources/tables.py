@@ -107,7 +107,11 @@ class TableStore:
     def _commit(self, table: str, kind: str, path: str, value: int | None) -> None:
         rows = self._log_rows(table)
         row = (len(rows), kind, path, None if value is None else int(value), dt.datetime.now())
-        self.spark.createDataFrame([row], _LOG_SCHEMA).coalesce(1).write.mode("append").json(self._log_path(table))
+        # Built from literals in the JVM: no Python worker is needed to write one row.
+        one = self.spark.range(1).select(
+            *[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, _LOG_SCHEMA.fields)]
+        )
+        one.coalesce(1).write.mode("append").json(self._log_path(table))
         self._cache[table] = rows + [dict(zip(_LOG_SCHEMA.names, row))]
 
     def _new_folder(self, table: str, tag: str) -> str:

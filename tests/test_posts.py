@@ -229,3 +229,27 @@ def test_export_records_keep_nulls(spark, data_root):
         rec = json.loads(r["record"])
         assert set(rec) == {"USER_ID", "POST_ID", "POST_MESSAGE", "CURRENT_FLAG"}
         assert (rec["USER_ID"], rec["POST_ID"], rec["POST_MESSAGE"], rec["CURRENT_FLAG"]) == tuple(r[:4])
+
+
+def _valid_json(text):
+    try:
+        json.loads(text)
+        return True
+    except (TypeError, ValueError):
+        return False
+
+
+def test_end_to_end_equals_fold_with_landed_run(spark, sf_dir):
+    history = pq.read_table(f"{sf_dir}/post_history.parquet").to_pylist()
+    payloads = pq.read_table(f"{sf_dir}/post_payloads.parquet").to_pylist()
+    responses_ = pq.read_table(f"{sf_dir}/api_responses.parquet").to_pylist()
+    top_u = max(p["unique_number"] for p in payloads)
+    top_b = max(p["batch_id"] for p in payloads)
+    load_ts = dt.datetime(2024, 7, 1)
+    landed = [r for r in responses_ if r["status"] == 200 and _valid_json(r["body"])]
+    landed.sort(key=lambda r: (r["requested_ts"], r["request_id"]))
+    extra = [{"unique_number": top_u + i + 1, "json_payload": r["body"], "insert_ts": load_ts, "batch_id": top_b + 1}
+             for i, r in enumerate(landed)]
+    expected = Counter(_key(h) for h in fold_runs(history, payloads + extra))
+    got = Counter(_key(r.asDict()) for r in posts_jobs.posts_end_to_end(spark, sf_dir).collect())
+    assert got == expected

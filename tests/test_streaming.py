@@ -82,3 +82,16 @@ def test_posts_stream_equals_batch_apply(spark, odd_dir):
         change_feed.run_available(spark, f"{ws}/raw", PAYLOAD_SCHEMA, f"{ws}/_ck", sink)
     expected = posts.apply_runs(history.select(*POST_HISTORY_SCHEMA.names), payloads)
     assert rows(flow.history()) == rows(expected)
+
+
+def test_reset_starts_stream_afresh(spark):
+    ws = new_workspace(spark, "test_stream_reset")
+    stage = tempfile.mkdtemp(prefix="stage-")
+    flow = TravelFlow(spark, TableStore(spark, f"{ws}/tables"))
+    _write(stage, "travel_history_x.csv", [HEADER, "P1,Ann,F1,A,B,2024-09-01"])
+    travel_files.run_available(spark, flow, stage, f"{ws}/_ck", 10, archive=False)
+    assert flow.raw().count() == 1
+    flow.reset()
+    assert flow.raw().count() == 0 and flow.history().count() == 0
+    travel_files.run_available(spark, flow, stage, f"{ws}/_ck", 20, archive=False)
+    assert [r["batch_id"] for r in flow.raw().collect()] == [20]

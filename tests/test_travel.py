@@ -133,3 +133,31 @@ def test_rerun_applies_nothing_twice(spark, sf_dir):
 def test_restart_recovery_equals_clean_run(spark, sf_dir):
     clean = rows(travel_jobs.travel_latest_merge(spark, sf_dir))
     assert rows(travel_jobs.travel_restart_recovery(spark, sf_dir)) == clean
+
+
+def test_surrogate_keys_unique_and_increasing_with_load(spark, odd_dir):
+    out = travel_jobs.raw_surrogate_keys(spark, odd_dir, previous_max=1000).collect()
+    nums = [r["row_number"] for r in out]
+    assert len(nums) == len(set(nums)) == spark.read.parquet(f"{odd_dir}/travel_raw.parquet").count()
+    assert min(nums) > 1000
+    by_batch = {}
+    for r in out:
+        lo, hi = by_batch.get(r["batch_id"], (r["row_number"], r["row_number"]))
+        by_batch[r["batch_id"]] = (min(lo, r["row_number"]), max(hi, r["row_number"]))
+    spans = [by_batch[b] for b in sorted(by_batch)]
+    assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+
+
+def test_create_typed_tables_keeps_rows_and_replaces_on_request(spark, sf_dir):
+    from strata.plans import ddl
+
+    out = ddl.create_typed_tables(spark, sf_dir, database="strata_test_targets")
+    got = [(r["table_name"], r["position"], r["column_name"], r["data_type"]) for r in out.collect()]
+    for name in ddl.TARGET_TABLES:
+        src = spark.read.parquet(f"{sf_dir}/{name}.parquet").schema
+        assert [(c, t) for n, _, c, t in got if n == name] == [(f.name, f.dataType.simpleString()) for f in src]
+    spark.read.parquet(f"{sf_dir}/travel_latest.parquet").limit(3).write.insertInto("strata_test_targets.travel_latest")
+    ddl.create_typed_tables(spark, sf_dir, database="strata_test_targets")
+    assert spark.table("strata_test_targets.travel_latest").count() == 3
+    ddl.create_typed_tables(spark, sf_dir, database="strata_test_targets", replace=True)
+    assert spark.table("strata_test_targets.travel_latest").count() == 0

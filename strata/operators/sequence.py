@@ -78,22 +78,26 @@ def lead_in_chain(
     return result.drop(*helpers, "_lead_v", "_lead_local", "_lead_next")
 
 
-def ordered_number(df: DataFrame, bucket: Column, order: Sequence[str], start: int, out: str) -> DataFrame:
-    """Number rows ``start + 1, start + 2, ...`` in ``order`` without a global window.
+def ordered_number(df: DataFrame, order: Sequence[str], start: int, out: str) -> DataFrame:
+    """Number rows ``start + 1, start + 2, ...`` in ``order``, which must be unique per row.
 
-    ``bucket`` must be a non-decreasing function of the order (for example the
-    hour of the first order column). Rows are numbered inside each bucket by a
-    window keyed on the bucket, and buckets are offset by the running count of
-    the buckets before them, taken from a per-bucket summary of one row each.
+    No global window and no single task: only the order columns are sorted
+    (range-partitioned, so a burst of equal leading values still spreads over
+    many tasks) and checkpointed to the shared checkpoint folder, which fixes
+    each row's partition and position. Partition sizes (one row per
+    partition) give each partition its offset, and the numbers join back to
+    the rows on the order columns.
     """
-    d = df.withColumn("_bucket", bucket)
-    counts = d.groupBy("_bucket").agg(F.count("*").alias("_n"))
-    w_all = Window.orderBy(F.col("_bucket").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(w_all), F.lit(0)).alias("_offset"))
-    w = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    numbered = d.withColumn("_rn", F.row_number().over(w))
-    return (
-        numbered.join(offsets, on=[numbered["_bucket"].eqNullSafe(offsets["_bucket"])], how="inner")
-        .withColumn(out, (F.lit(start) + F.col("_offset") + F.col("_rn")).cast("bigint"))
-        .drop("_bucket", "_offset", "_rn")
+    from strata.sources.tables import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    keys = df.select(*order).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    keys = keys.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    part = F.shiftright(F.col("_mid"), 33)
+    sizes = keys.groupBy(part.alias("_part")).agg(F.count("*").alias("_n"), F.min("_mid").alias("_first"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    numbered = keys.withColumn("_part", part).join(offsets, on="_part").select(
+        *order, (F.lit(start) + F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("bigint").alias(out)
     )
+    return df.join(numbered, on=list(order), how="inner")

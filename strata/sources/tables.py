@@ -46,6 +46,13 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint`` at the shared folder when the context has none yet."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_root(spark)}/checkpoints")
+
+
 def new_workspace(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/strata/{job}/{uuid.uuid4().hex}"

@@ -7,7 +7,6 @@ import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from strata.operators.sequence import ordered_number
 from strata.operators.travel_history import chain_end_dates
@@ -60,6 +59,6 @@ def test_ordered_number_is_dense_and_ordered(spark):
     base = dt.datetime(2024, 6, 1)
     data = [(i, base + dt.timedelta(minutes=rng.randrange(0, 600))) for i in range(500)]
     df = spark.createDataFrame(data, "request_id bigint, requested_ts timestamp_ntz")
-    out = ordered_number(df, F.date_trunc("hour", "requested_ts"), ["requested_ts", "request_id"], 100, "n").collect()
+    out = ordered_number(df.repartition(5), ["requested_ts", "request_id"], 100, "n").collect()
     expected = {rid: 101 + k for k, (rid, _) in enumerate(sorted(data, key=lambda x: (x[1], x[0])))}
     assert {r["request_id"]: r["n"] for r in out} == expected

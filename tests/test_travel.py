@@ -161,3 +161,20 @@ def test_create_typed_tables_keeps_rows_and_replaces_on_request(spark, sf_dir):
     assert spark.table("strata_test_targets.travel_latest").count() == 3
     ddl.create_typed_tables(spark, sf_dir, database="strata_test_targets", replace=True)
     assert spark.table("strata_test_targets.travel_latest").count() == 0
+
+
+def test_load_stopped_before_raw_commit_reloads_its_files(spark, sf_dir):
+    """A load whose file record was committed but whose raw rows were not is loaded again in full."""
+    lines = spark.read.parquet(f"{sf_dir}/travel_lines.parquet")
+    clean = TravelFlow(spark, TableStore(spark, new_workspace(spark, "test_clean_load")))
+    expected = rows(clean.load_files(lines, dt.datetime(2024, 10, 1, 2), 7))
+
+    store = TableStore(spark, new_workspace(spark, "test_stopped_load"))
+    flow = TravelFlow(spark, store)
+    eligible = flow.loaded_files()
+    # The stopped attempt got as far as recording the files it read.
+    read_files = lines.select("file_path").distinct().select(
+        F.substring_index("file_path", "/", -1).alias("file_name"), "file_path", F.lit(7).cast("bigint").alias("batch_id"))
+    store.append("loaded_files", read_files, 7)
+    assert eligible.count() == 0
+    assert rows(flow.load_files(lines, dt.datetime(2024, 10, 1, 2), 7)) == expected

@@ -16,7 +16,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.history import TRAVEL_OPEN_END
 from strata.operators import audit, staged_csv, travel_history, travel_latest, validation
 from strata.plans.travel import TravelFlow
 from strata.sources.dataset import read_table

@@ -238,11 +238,10 @@ def travel_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild history (and latest, from it) out of every retained raw row."""
     store = TableStore(spark, new_workspace(spark, "travel_history_rebuild"))
     raw = _t(spark, data_dir, "travel_raw")
-    last = raw.agg(F.max("batch_id")).first()[0]
-    store.replace("history", travel_history.rebuild(raw), last)
-    store.replace("latest", travel_latest.rebuild(raw), last)
-    flow = TravelFlow(spark, store)
-    return flow.history()
+    flow = TravelFlow(spark, store, raw_seed=raw)
+    history = flow.rebuild_history()
+    store.replace("latest", travel_latest.rebuild(raw), flow.store.value("history_open"))
+    return history
 
 
 TRAVEL_HISTORY_REBUILD_SQL = _REBUILT_VERSIONS_SQL.format(raw="travel_raw")

@@ -121,6 +121,10 @@ class TableStore:
         one.coalesce(1).write.mode("append").json(self._log_path(table))
         self._cache[table] = rows + [dict(zip(_LOG_SCHEMA.names, row))]
 
+    def new_folder(self, table: str, tag: str) -> str:
+        """A fresh, uncommitted data folder for ``table``."""
+        return self._new_folder(table, tag)
+
     def _new_folder(self, table: str, tag: str) -> str:
         return f"{self.root}/{table}/{tag}-{uuid.uuid4().hex[:12]}"
 
@@ -140,6 +144,16 @@ class TableStore:
         self._commit(table, "append", path, value)
         return True
 
+    def commit_folder(self, table: str, kind: str, path: str, value: int | None) -> bool:
+        """Commit a folder written elsewhere (``path`` may be empty for no rows).
+
+        An ``append`` whose value is already committed is skipped (False).
+        """
+        if kind == "append" and value in self.state(table).values:
+            return False
+        self._commit(table, kind, path, value)
+        return True
+
     def reset(self, table: str, value: int | None = None) -> None:
         """Empty the table (older folders stay on disk, outside the table)."""
         self._commit(table, "reset", "", value)
@@ -150,9 +164,10 @@ class TableStore:
         st = self.state(table)
         if not st.exists:
             return seed if seed is not None else self.spark.createDataFrame([], schema)
-        if not st.paths:
+        paths = [p for p in st.paths if p]
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*st.paths)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def value(self, table: str) -> int | None:
         return self.state(table).value

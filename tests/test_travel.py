@@ -123,6 +123,9 @@ def test_rerun_applies_nothing_twice(spark, sf_dir):
                       latest_seed=spark.read.parquet(f"{sf_dir}/travel_latest.parquet"))
     first = rows(flow.apply_history())
     assert rows(flow.apply_history()) == first
+    # Only open versions of known persons are kept in the rewritable part.
+    assert flow.history_open().where("end_dt != date'9999-12-31' or person_id is null").count() == 0
+    assert flow.history_fixed().count() + flow.history_open().count() == sum(first.values())
     lines = spark.read.parquet(f"{sf_dir}/travel_lines.parquet")
     loaded = rows(flow.load_files(lines, dt.datetime(2024, 10, 1, 2), 100000))
     assert rows(flow.load_files(lines, dt.datetime(2024, 10, 1, 2), 100000)) == loaded

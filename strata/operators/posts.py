@@ -174,17 +174,21 @@ def _as_history(df: DataFrame, flag: Column, end: Column) -> DataFrame:
 
 
 def apply_runs(history: DataFrame, payloads: DataFrame, open_end: dt.date = POSTS_OPEN_END,
-               times: DataFrame | None = None) -> DataFrame:
+               times: DataFrame | None = None, stored_latest: DataFrame | None = None) -> DataFrame:
     """History after applying every landing run of ``payloads`` in batch order.
 
     ``payloads`` must hold only runs newer than those already in ``history``.
     ``times`` (batch_id, run_ts) overrides the run times, which default to
-    each run's latest insert_ts.
+    each run's latest insert_ts. ``stored_latest`` (the :func:`latest_text`
+    of the whole stored history) lets ``history`` be just its ``Y`` rows:
+    other rows are never changed by a run, and the result then holds the
+    given rows (some retired) and the appended versions.
     """
     open_lit = F.lit(open_end)
     landed = last_landing(flatten(payloads))
     times = run_times(payloads) if times is None else times
-    stored = latest_text(history).select("user_id", "post_id", F.col("post_message").alias("_stored"), F.lit(True).alias("_known"))
+    latest = latest_text(history) if stored_latest is None else stored_latest
+    stored = latest.select("user_id", "post_id", F.col("post_message").alias("_stored"), F.lit(True).alias("_known"))
 
     w_post = Window.partitionBy("user_id", "post_id").orderBy("batch_id")
     seq = (
@@ -234,6 +238,24 @@ def apply_runs(history: DataFrame, payloads: DataFrame, open_end: dt.date = POST
     return kept.unionByName(ys).unionByName(new_versions)
 
 
+def update_latest_text(stored_latest: DataFrame, appended: DataFrame) -> DataFrame:
+    """:func:`latest_text` after ``appended`` versions (newer batches) join the history.
+
+    ``versions`` counts the rows per post, old and new.
+    """
+    new = appended.select(
+        F.col("user_id").try_cast("bigint").alias("user_id"), F.col("post_id").try_cast("bigint").alias("post_id"),
+        "post_message", "batch_id", F.lit(1).cast("bigint").alias("versions"),
+        (F.col("current_flag") == "Y").alias("_y"),
+    ).where(F.col("user_id").isNotNull() & F.col("post_id").isNotNull())
+    old = stored_latest.select("user_id", "post_id", "post_message", "batch_id", "versions", F.lit(False).alias("_y"))
+    pick = F.struct("batch_id", "_y", "post_message")
+    return old.unionByName(new).groupBy("user_id", "post_id").agg(
+        F.max(pick).alias("w"), F.sum("versions").alias("versions")
+    ).select("user_id", "post_id", F.col("w.post_message").alias("post_message"), F.col("w.batch_id").alias("batch_id"),
+             "versions")
+
+
 def apply_run(history: DataFrame, payloads: DataFrame, run_ts: dt.datetime | None = None,
               batch_id: int | None = None, open_end: dt.date = POSTS_OPEN_END) -> DataFrame:
     """Apply ``payloads`` as one landing run, whatever batch ids its rows carry.

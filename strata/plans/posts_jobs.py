@@ -322,10 +322,10 @@ def posts_end_to_end(spark: SparkSession, data_dir: str, load_ts: dt.datetime =
 def posts_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a history load midway through a run, restart it, and return the final history.
 
-    The first attempt applies the runs up to the middle one and then writes
-    the next run's data without committing it, as a stop between the write
-    and the commit leaves it; the restart ignores that folder and resumes at
-    the first uncommitted run.
+    The first attempt applies the runs before the middle pending run, then
+    writes the middle run's rows without committing them, as a stop between
+    the write and the commit leaves it. The restart resumes at that run; the
+    uncommitted rows are never read.
     """
     flow = _flow(spark, data_dir, "posts_restart_recovery")
     last = flow._applied()
@@ -335,7 +335,6 @@ def posts_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = [r[0] for r in pending.select("batch_id").distinct().orderBy("batch_id").collect()]
     if len(runs) >= 2:
         mid = runs[len(runs) // 2]
-        flow.apply_history(through_batch=mid - 1 if mid - 1 >= runs[0] else runs[0])
-        partial = posts.apply_runs(flow.history(), pending.where(F.col("batch_id") == mid))
-        partial.limit(10).write.parquet(f"{flow.store.root}/history/uncommitted-partial")
+        flow.apply_history(through_batch=runs[len(runs) // 2 - 1])
+        flow.apply_payloads(pending.where(F.col("batch_id") == mid), mid, stop_after="write")
     return flow.apply_history()

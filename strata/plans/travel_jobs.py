@@ -240,7 +240,7 @@ def travel_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _t(spark, data_dir, "travel_raw")
     flow = TravelFlow(spark, store, raw_seed=raw)
     history = flow.rebuild_history()
-    store.replace("latest", travel_latest.rebuild(raw), flow.store.value("history_open"))
+    store.replace("latest", travel_latest.rebuild(raw), flow.store.value("history"))
     return history
 
 

@@ -11,7 +11,12 @@ Log rows have a ``kind``:
 * ``replace`` -- the folder is the whole table from now on;
 * ``append``  -- the folder adds rows (for example one load of a raw table);
   ``value`` names the load and a second append with the same value is skipped;
-* ``reset``   -- the table is empty from now on.
+* ``reset``   -- the table is empty from now on;
+* ``layer``   -- for tables split into a part that never changes and a part
+  that is rewritten: the folder holds both as sub-folders; the table is the
+  fixed sub-folders of all layers plus the rewritable sub-folder of the last
+  one. One log row commits both, so they become visible together
+  (``layer0`` does the same but starts the table over).
 
 Every row also carries ``value``, a number the writer chooses (the last batch
 applied, for history tables), so the data and the progress marker are
@@ -25,7 +30,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
@@ -35,6 +40,7 @@ _LOG_SCHEMA = StructType([
     StructField("path", StringType()),
     StructField("value", LongType()),
     StructField("committed_ts", TimestampNTZType()),
+    StructField("parts", StringType()),
 ])
 
 
@@ -65,6 +71,7 @@ class TableState:
     values: list[int]       # values of the appends since the last replace or reset
     exists: bool
     replaced: bool = False  # a replace or reset happened: earlier contents are gone
+    layers: list = field(default_factory=list)  # (folder, [sub-folders present]) of layer commits
 
 
 @dataclass
@@ -101,19 +108,21 @@ class TableStore:
             return TableState([], None, [], False)
         start, replaced = 0, False
         for i, r in enumerate(rows):
-            if r["kind"] in ("replace", "reset"):
+            if r["kind"] in ("replace", "reset", "layer0"):
                 start, replaced = i, True
-        paths, values = [], []
+        paths, values, layers = [], [], []
         for r in rows[start:]:
             if r["kind"] == "replace" or r["kind"] == "append":
                 paths.append(r["path"])
             if r["kind"] == "append":
                 values.append(r["value"])
-        return TableState(paths, rows[-1]["value"], values, True, replaced)
+            if r["kind"] in ("layer", "layer0"):
+                layers.append((r["path"], [p for p in (r.get("parts") or "").split(",") if p]))
+        return TableState(paths, rows[-1]["value"], values, True, replaced, layers)
 
-    def _commit(self, table: str, kind: str, path: str, value: int | None) -> None:
+    def _commit(self, table: str, kind: str, path: str, value: int | None, parts: str | None = None) -> None:
         rows = self._log_rows(table)
-        row = (len(rows), kind, path, None if value is None else int(value), dt.datetime.now())
+        row = (len(rows), kind, path, None if value is None else int(value), dt.datetime.now(), parts)
         # Built from literals in the JVM: no Python worker is needed to write one row.
         one = self.spark.range(1).select(
             *[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, _LOG_SCHEMA.fields)]
@@ -144,6 +153,10 @@ class TableStore:
         self._commit(table, "append", path, value)
         return True
 
+    def commit_layer(self, table: str, folder: str, parts: list[str], value: int | None, fresh: bool = False) -> None:
+        """Commit a layer folder holding the sub-folders ``parts`` (see the module docstring)."""
+        self._commit(table, "layer0" if fresh else "layer", folder, value, ",".join(parts))
+
     def commit_folder(self, table: str, kind: str, path: str, value: int | None) -> bool:
         """Commit a folder written elsewhere (``path`` may be empty for no rows).
 
@@ -171,3 +184,40 @@ class TableStore:
 
     def value(self, table: str) -> int | None:
         return self.state(table).value
+
+
+OPEN_PART, FIXED_PART = "is_open=true", "is_open=false"
+
+
+def write_layer(store: TableStore, table: str, rows: DataFrame, is_open: Column, value: int | None,
+                fresh: bool = False) -> None:
+    """Write ``rows`` once, split by ``is_open`` into the rewritable and the fixed part, and commit."""
+    from strata.sources import fs
+
+    folder = store.new_folder(table, f"layer{value}")
+    rows.withColumn("is_open", is_open).write.partitionBy("is_open").parquet(folder)
+    parts = [p for p in (FIXED_PART, OPEN_PART) if fs.exists(store.spark, f"{folder}/{p}")]
+    store.commit_layer(table, folder, parts, value, fresh)
+
+
+def read_layers(store: TableStore, table: str, schema: StructType, seed_fixed: DataFrame | None,
+                seed_open: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """(fixed part, rewritable part) of a layered table; the seeds stand in until its first commit."""
+    spark = store.spark
+    st = store.state(table)
+    empty = spark.createDataFrame([], schema)
+    fixed_paths = [f"{folder}/{FIXED_PART}" for folder, parts in st.layers if FIXED_PART in parts]
+    fixed = [spark.read.schema(schema).parquet(*fixed_paths)] if fixed_paths else []
+    if seed_fixed is not None and not st.replaced:
+        fixed.insert(0, seed_fixed.select(*schema.names))
+    fixed_df = fixed[0] if fixed else empty
+    for extra in fixed[1:]:
+        fixed_df = fixed_df.unionByName(extra)
+    if st.layers:
+        folder, parts = st.layers[-1]
+        open_df = spark.read.schema(schema).parquet(f"{folder}/{OPEN_PART}") if OPEN_PART in parts else empty
+    elif st.exists or seed_open is None:
+        open_df = empty
+    else:
+        open_df = seed_open.select(*schema.names)
+    return fixed_df, open_df

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from strata.operators import posts
 from strata.plans.posts import PostsFlow
 from strata.sources.tables import TableStore
 
@@ -70,8 +69,7 @@ def apply_posts_runs(flow: PostsFlow) -> Callable[[DataFrame, int], None]:
         top = pending.agg(F.max("batch_id")).first()[0]
         if top is None:
             return
-        new = posts.apply_runs(flow.history(), pending, flow.open_end)
-        flow.store.replace("history", new, top)
+        flow.apply_payloads(pending, top)
 
     return sink
 

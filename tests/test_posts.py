@@ -253,3 +253,21 @@ def test_end_to_end_equals_fold_with_landed_run(spark, sf_dir):
     expected = Counter(_key(h) for h in fold_runs(history, payloads + extra))
     got = Counter(_key(r.asDict()) for r in posts_jobs.posts_end_to_end(spark, sf_dir).collect())
     assert got == expected
+
+
+@pytest.mark.parametrize("stop", ["write", "history"])
+def test_stop_inside_a_run_then_restart_equals_clean(spark, data_root, stop):
+    from strata.plans.posts import PostsFlow
+    from strata.sources.tables import TableStore, new_workspace
+
+    data_dir = f"{data_root}/odd"
+    payloads = spark.read.parquet(f"{data_dir}/post_payloads.parquet")
+    history = spark.read.parquet(f"{data_dir}/post_history.parquet")
+    clean = rows(posts_jobs.posts_history_apply(spark, data_dir))
+    flow = PostsFlow(spark, TableStore(spark, new_workspace(spark, "test_posts_stop")),
+                     payload_seed=payloads, history_seed=history)
+    runs = sorted(r[0] for r in payloads.select("batch_id").distinct().collect()
+                  if r[0] > history.agg({"batch_id": "max"}).first()[0])
+    flow.apply_history(through_batch=runs[0])
+    flow.apply_payloads(payloads.where(f"batch_id = {runs[1]}"), runs[1], stop_after=stop)
+    assert rows(flow.apply_history()) == clean

@@ -261,22 +261,25 @@ person_last AS (
   SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY person_id ORDER BY
       batch_id DESC, travel_date DESC NULLS LAST, source_filename DESC NULLS LAST, flight_id DESC NULLS LAST,
       person_name DESC NULLS LAST, source DESC NULLS LAST, destination DESC NULLS LAST, insert_ts DESC) AS rn
-    FROM travel_raw WHERE person_id IS NOT NULL) WHERE rn = 1),
+    FROM {raw} WHERE person_id IS NOT NULL) WHERE rn = 1),
 person_first AS (
   SELECT person_id, person_name AS first_name FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY person_id ORDER BY
       batch_id ASC, travel_date DESC NULLS LAST, source_filename DESC NULLS LAST, flight_id DESC NULLS LAST,
       person_name DESC NULLS LAST, source DESC NULLS LAST, destination DESC NULLS LAST) AS rn
-    FROM travel_raw WHERE person_id IS NOT NULL) WHERE rn = 1),
+    FROM {raw} WHERE person_id IS NOT NULL) WHERE rn = 1),
 null_inserts AS (
   SELECT person_id, person_name, flight_id, source, destination, travel_date, source_filename, insert_ts AS vendor_ts
   FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY batch_id ORDER BY
       travel_date DESC NULLS LAST, source_filename DESC NULLS LAST, flight_id DESC NULLS LAST,
       person_name DESC NULLS LAST, source DESC NULLS LAST, destination DESC NULLS LAST) AS rn
-    FROM travel_raw WHERE person_id IS NULL) WHERE rn = 1)
+    FROM {raw} WHERE person_id IS NULL) WHERE rn = 1)
 """
 
-TRAVEL_LATEST_MERGE_SQL = f"""
-WITH {_PERSON_SUMMARY_SQL},
+
+def _latest_merge_sql(raw: str, prefix: str = "") -> str:
+    """Latest-table merge of every load of ``raw`` into travel_latest, as SQL."""
+    return f"""
+WITH {prefix}{_PERSON_SUMMARY_SQL.format(raw=raw)},
 t AS (SELECT * FROM travel_latest WHERE person_id IS NOT NULL)
 SELECT COALESCE(t.person_id, s.person_id) AS person_id,
        CASE WHEN t.person_id IS NOT NULL THEN t.person_name ELSE f.first_name END AS person_name,
@@ -293,6 +296,9 @@ UNION ALL SELECT * FROM null_inserts
 """
 
 
+TRAVEL_LATEST_MERGE_SQL = _latest_merge_sql("travel_raw")
+
+
 def travel_latest_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the latest table from every retained raw row."""
     store = TableStore(spark, new_workspace(spark, "travel_latest_rebuild"))
@@ -302,7 +308,7 @@ def travel_latest_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TRAVEL_LATEST_REBUILD_SQL = f"""
-WITH {_PERSON_SUMMARY_SQL}
+WITH {_PERSON_SUMMARY_SQL.format(raw="travel_raw")}
 SELECT s.person_id, f.first_name AS person_name, s.flight_id, s.source, s.destination, s.travel_date,
        s.source_filename, s.insert_ts AS vendor_ts
 FROM person_last s JOIN person_first f ON f.person_id = s.person_id
@@ -369,6 +375,58 @@ def stage_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged_csv.preview(_t(spark, data_dir, "travel_lines"))
 
 
+# Staged lines split into fields, as SQL: header and blank lines dropped, a trailing CR removed,
+# fields split on commas with double-quote quoting (a doubled quote inside stands for one quote).
+_SPLIT_LINES_SQL = r"""
+data_lines AS (
+  SELECT file_path, line_no, line, regexp_replace(line, chr(13) || '$', '') AS t
+  FROM {lines} WHERE line_no > 1),
+split AS (
+  SELECT file_path, line_no, line,
+         list_transform(regexp_extract_all(',' || t, ',("(?:[^"]|"")*"|[^,]*)', 1),
+           lambda f: CASE WHEN regexp_full_match(f, '"(?:[^"]|"")*"')
+                          THEN replace(f[2:-2], '""', '"') ELSE f END) AS f
+  FROM data_lines WHERE t <> '')
+"""
+
+STAGE_PREVIEW_SQL = "WITH " + _SPLIT_LINES_SQL.format(lines="travel_lines") + """
+SELECT file_path, line_no, NULLIF(f[1], '') AS f1, NULLIF(f[2], '') AS f2, NULLIF(f[3], '') AS f3,
+       NULLIF(f[4], '') AS f4, NULLIF(f[5], '') AS f5, NULLIF(f[6], '') AS f6, CAST(len(f) AS INTEGER) AS fields
+FROM split
+"""
+
+# Lines of the files the loader reads (matching names, each name from its first path), split and checked.
+_CHECKED_LINES_SQL = r"""
+eligible AS (
+  SELECT * FROM travel_lines WHERE file_path IN (
+    SELECT MIN(file_path) FROM travel_lines
+    WHERE regexp_full_match(regexp_extract(file_path, '[^/]*$'), 'travel_history.*\.csv(\.gz)?')
+    GROUP BY regexp_extract(file_path, '[^/]*$'))),
+""" + _SPLIT_LINES_SQL.format(lines="eligible") + r""",
+checked AS (
+  SELECT *, CASE
+      WHEN len(f) <> 6 THEN 'field_count'
+      WHEN length(f[1]) > 10 OR length(f[3]) > 10 OR length(f[4]) > 10 OR length(f[5]) > 10
+           OR length(f[2]) > 255 THEN 'too_long'
+      WHEN f[6] <> '' AND (try_strptime(f[6], '%Y-%m-%d') IS NULL
+           OR strftime(try_strptime(f[6], '%Y-%m-%d'), '%Y-%m-%d') <> f[6]) THEN 'bad_date'
+    END AS reason
+  FROM split),
+staged AS (
+  SELECT NULLIF(f[1], '') AS person_id, NULLIF(f[2], '') AS person_name, NULLIF(f[3], '') AS flight_id,
+         NULLIF(f[4], '') AS source, NULLIF(f[5], '') AS destination,
+         CAST(NULLIF(f[6], '') AS DATE) AS travel_date, regexp_extract(file_path, '[^/]*$') AS source_filename,
+         TIMESTAMP '2024-10-01 02:00:00' AS insert_ts, CAST(100000 AS BIGINT) AS batch_id
+  FROM checked WHERE reason IS NULL)
+"""
+
+CSV_REJECT_REPORT_SQL = "WITH " + _CHECKED_LINES_SQL + """
+SELECT file_path, line_no, line, reason FROM checked WHERE reason IS NOT NULL
+"""
+
+TRAVEL_CSV_LOAD_SQL = "WITH " + _CHECKED_LINES_SQL + "SELECT * FROM staged"
+
+
 def archive_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged_csv.archive_plan(_t(spark, data_dir, "travel_lines"))
 
@@ -401,6 +459,10 @@ def travel_end_to_end(spark: SparkSession, data_dir: str, load_ts: dt.datetime =
     return flow.run(_t(spark, data_dir, "travel_lines"), load_ts, batch_id)
 
 
+TRAVEL_END_TO_END_SQL = _latest_merge_sql(
+    "raw_all", prefix=_CHECKED_LINES_SQL + ", raw_all AS (SELECT * FROM travel_raw UNION ALL SELECT * FROM staged),")
+
+
 def travel_reset_reload(spark: SparkSession, data_dir: str, load_ts: dt.datetime = STAGED_LOAD_TS,
                         batch_id: int = STAGED_BATCH_ID) -> DataFrame:
     """Empty raw, history and latest, reload the staged files as one load; returns the history."""
@@ -410,6 +472,9 @@ def travel_reset_reload(spark: SparkSession, data_dir: str, load_ts: dt.datetime
     return flow.history()
 
 
+TRAVEL_RESET_RELOAD_SQL = "WITH " + _CHECKED_LINES_SQL + _REBUILT_VERSIONS_SQL.format(raw="staged")
+
+
 def travel_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop after a history write and before the latest merge, restart, and return latest.
 

@@ -35,6 +35,12 @@ SQL_CHECKED = [
     ("stage_listing", travel_jobs.STAGE_LISTING_SQL),
     ("stage_prefix_match", travel_jobs.STAGE_PREFIX_MATCH_SQL),
     ("archive_processed", travel_jobs.ARCHIVE_PROCESSED_SQL),
+    ("stage_preview", travel_jobs.STAGE_PREVIEW_SQL),
+    ("csv_reject_report", travel_jobs.CSV_REJECT_REPORT_SQL),
+    ("travel_csv_load", travel_jobs.TRAVEL_CSV_LOAD_SQL),
+    ("travel_end_to_end", travel_jobs.TRAVEL_END_TO_END_SQL),
+    ("travel_reset_reload", travel_jobs.TRAVEL_RESET_RELOAD_SQL),
+    ("travel_restart_recovery", travel_jobs.TRAVEL_LATEST_MERGE_SQL),
 ]
 
 

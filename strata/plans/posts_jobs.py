@@ -338,3 +338,23 @@ def posts_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
         flow.apply_history(through_batch=runs[len(runs) // 2 - 1])
         flow.apply_payloads(pending.where(F.col("batch_id") == mid), mid, stop_after="write")
     return flow.apply_history()
+
+
+AS_OF_DAY = dt.date(2024, 3, 1)
+
+
+def posts_history_as_of(spark: SparkSession, data_dir: str, day: dt.date = AS_OF_DAY) -> DataFrame:
+    """The flagged post history as it stood on ``day``: versions stored by then and not yet ended.
+
+    A version counts when its vendor date is on or before the day and its end
+    date is after it, so a row retired on the day no longer counts.
+    """
+    h = _t(spark, data_dir, "post_history")
+    d = F.lit(day)
+    return h.where((F.to_date("vendor_date") <= d) & (d < F.col("end_date")))
+
+
+POSTS_HISTORY_AS_OF_SQL = """
+SELECT * FROM post_history
+WHERE CAST(vendor_date AS DATE) <= DATE '2024-03-01' AND DATE '2024-03-01' < end_date
+"""

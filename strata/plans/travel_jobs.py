@@ -528,3 +528,22 @@ def travel_merge_to_table_format(spark: SparkSession, data_dir: str) -> DataFram
 
     raw = _t(spark, data_dir, "travel_raw")
     return merge_changes.all_changes(_t(spark, data_dir, "travel_latest"), raw)
+
+
+def travel_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per eligible staged file and rejection reason, the number of quarantined lines.
+
+    A feed-quality view: which sender files carry malformed lines, and why.
+    """
+    lines = staged_csv.eligible_lines(_t(spark, data_dir, "travel_lines"))
+    return (
+        staged_csv.rejects(staged_csv.parse(lines))
+        .groupBy("file_path", "reason")
+        .agg(F.count("*").alias("lines"), F.min("line_no").alias("first_line_no"))
+    )
+
+
+TRAVEL_REJECT_SUMMARY_SQL = "WITH " + _CHECKED_LINES_SQL + """
+SELECT file_path, reason, COUNT(*) AS lines, MIN(line_no) AS first_line_no
+FROM checked WHERE reason IS NOT NULL GROUP BY file_path, reason
+"""

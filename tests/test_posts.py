@@ -30,6 +30,7 @@ SQL_CHECKED = [
     ("posts_payload_errors", posts_jobs.POSTS_PAYLOAD_ERRORS_SQL),
     ("posts_newline_repair", posts_jobs.POSTS_NEWLINE_REPAIR_SQL),
     ("posts_fetch_land", posts_jobs.POSTS_FETCH_LAND_SQL),
+    ("posts_history_as_of", posts_jobs.POSTS_HISTORY_AS_OF_SQL),
 ]
 
 

@@ -41,6 +41,7 @@ SQL_CHECKED = [
     ("travel_end_to_end", travel_jobs.TRAVEL_END_TO_END_SQL),
     ("travel_reset_reload", travel_jobs.TRAVEL_RESET_RELOAD_SQL),
     ("travel_restart_recovery", travel_jobs.TRAVEL_LATEST_MERGE_SQL),
+    ("travel_reject_summary", travel_jobs.TRAVEL_REJECT_SUMMARY_SQL),
 ]
 
 

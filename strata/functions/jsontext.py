@@ -54,7 +54,8 @@ def get_typed(v: Column, key: str, type_: str) -> Column:
     if type_ == "string":
         ok = kind == "STRING"
     elif type_ == "int":
-        ok = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | kind.startswith("DECIMAL(")
+        # Whole JSON numbers only: a fraction such as 2.5 is not an integer.
+        ok = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | kind.rlike(r"^DECIMAL\(\d+,0\)$")
     elif type_ == "double":
         ok = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL(")
     else:

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import jsontext
 from strata.functions.history import POSTS_HISTORY_COLUMNS, POSTS_OPEN_END, midnight
+from strata.sources.tables import ensure_checkpoint_dir
 
 
 # -- flattening -------------------------------------------------------------------
@@ -200,6 +201,12 @@ def apply_runs(history: DataFrame, payloads: DataFrame, open_end: dt.date = POST
     prev_msg = F.when(F.col("_first"), F.col("_stored")).otherwise(F.col("_prev.m"))
     is_edit = ~is_new & ~F.col("post_message").eqNullSafe(prev_msg)
     appended = seq.where(is_new | is_edit).withColumn("_kind", F.when(is_new, F.lit("new")).otherwise(F.lit("edit")))
+    # The appended versions feed three branches below; materialise them once in the shared
+    # checkpoint folder so the payloads are parsed and flattened a single time.
+    ensure_checkpoint_dir(payloads.sparkSession)
+    appended = appended.select(
+        "user_id", "post_id", "batch_id", "post_message", "source_payload", "insert_ts", "vendor_date", "_kind"
+    ).checkpoint(eager=True)
 
     # Affected (user, run) pairs and, for each, the user's next affected run.
     affected = appended.select("user_id", "batch_id").distinct().join(times, on="batch_id")

@@ -2,7 +2,8 @@
 
 Parquet has no row-level update or transaction, so a target table here is a
 folder of immutable data folders plus a commit log ``<root>/<table>/_log``
-(JSON rows appended by Spark). A data folder becomes part of the table only
+(one small JSON file per commit, created through the cluster's file system
+only if absent). A data folder becomes part of the table only
 once its log row is appended, after the data write succeeded; a job stopped
 midway therefore leaves the table as it was, and a rerun writes again.
 
@@ -20,20 +21,23 @@ Log rows have a ``kind``:
 
 Every row also carries ``value``, a number the writer chooses (the last batch
 applied, for history tables), so the data and the progress marker are
-committed by the same append. Everything goes through Spark readers and
-writers, so the root may be on any file system the cluster shares.
+committed by the same append. Data goes through Spark's writers and the log
+through the Hadoop file system API, so the root may be on any file system
+the cluster shares.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from strata.sources import fs
+
 _LOG_SCHEMA = StructType([
     StructField("seq", LongType()),
     StructField("kind", StringType()),
@@ -92,13 +96,13 @@ class TableStore:
     def _log_rows(self, table: str) -> list:
         if table in self._cache:
             return self._cache[table]
-        try:
-            df = self.spark.read.schema(_LOG_SCHEMA).json(self._log_path(table))
-            rows = sorted((r.asDict() for r in df.collect()), key=lambda r: r["seq"])
-        except Exception as exc:  # no log yet
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            rows = []
+        rows = []
+        for _, text in fs.read_texts(self.spark, self._log_path(table)):
+            r = json.loads(text)
+            if r.get("committed_ts"):
+                r["committed_ts"] = dt.datetime.fromisoformat(r["committed_ts"])
+            rows.append(r)
+        rows.sort(key=lambda r: r["seq"])
         self._cache[table] = rows
         return rows
 
@@ -122,13 +126,12 @@ class TableStore:
 
     def _commit(self, table: str, kind: str, path: str, value: int | None, parts: str | None = None) -> None:
         rows = self._log_rows(table)
-        row = (len(rows), kind, path, None if value is None else int(value), dt.datetime.now(), parts)
-        # Built from literals in the JVM: no Python worker is needed to write one row.
-        one = self.spark.range(1).select(
-            *[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, _LOG_SCHEMA.fields)]
-        )
-        one.coalesce(1).write.mode("append").json(self._log_path(table))
-        self._cache[table] = rows + [dict(zip(_LOG_SCHEMA.names, row))]
+        now = dt.datetime.now()
+        row = dict(zip(_LOG_SCHEMA.names, (len(rows), kind, path, None if value is None else int(value), now, parts)))
+        # One small file per commit, created only if absent: the commit is the file's creation.
+        text = json.dumps({**row, "committed_ts": now.isoformat()})
+        fs.write_new_text(self.spark, f"{self._log_path(table)}/{row['seq']:010d}.json", text)
+        self._cache[table] = rows + [row]
 
     def new_folder(self, table: str, tag: str) -> str:
         """A fresh, uncommitted data folder for ``table``."""
@@ -192,8 +195,6 @@ OPEN_PART, FIXED_PART = "is_open=true", "is_open=false"
 def write_layer(store: TableStore, table: str, rows: DataFrame, is_open: Column, value: int | None,
                 fresh: bool = False) -> None:
     """Write ``rows`` once, split by ``is_open`` into the rewritable and the fixed part, and commit."""
-    from strata.sources import fs
-
     folder = store.new_folder(table, f"layer{value}")
     rows.withColumn("is_open", is_open).write.partitionBy("is_open").parquet(folder)
     parts = [p for p in (FIXED_PART, OPEN_PART) if fs.exists(store.spark, f"{folder}/{p}")]

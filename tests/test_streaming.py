@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 from collections import Counter
@@ -95,3 +96,25 @@ def test_reset_starts_stream_afresh(spark):
     assert flow.raw().count() == 0 and flow.history().count() == 0
     travel_files.run_available(spark, flow, stage, f"{ws}/_ck", 20, archive=False)
     assert [r["batch_id"] for r in flow.raw().collect()] == [20]
+
+
+def test_posts_flow_fetches_lands_and_applies(spark):
+    # Made-up endpoint answers: user 3 is unknown (404), user 2 sends one edited post.
+    bodies = {
+        1: json.dumps([{"userId": 1, "id": 1, "body": "hello"}, {"userId": 1, "id": 2, "body": "it's me"}]),
+        2: json.dumps([{"userId": 2, "id": 7, "body": "new text (edited)"}]),
+    }
+
+    def transport(url, timeout):
+        key = int(url.rsplit("=", 1)[-1])
+        return (200, bodies[key]) if key in bodies else (404, "{}")
+
+    history = spark.createDataFrame(
+        [("2", "7", "new text", dt.datetime(2024, 4, 1), "{}", "Y", dt.date(9999, 12, 12), 5)], POST_HISTORY_SCHEMA)
+    flow = PostsFlow(spark, TableStore(spark, new_workspace(spark, "test_posts_flow")), history_seed=history)
+    keys = spark.range(1, 4).withColumnRenamed("id", "user_id")
+    out = flow.run(keys, "http://example.invalid/posts?userId={key}", dt.datetime(2024, 7, 1), transport=transport)
+    got = sorted((r["user_id"], r["post_id"], r["post_message"], r["current_flag"], r["batch_id"]) for r in out.collect())
+    assert got == [("1", "1", "hello", "N", 6), ("1", "2", "it's me", "Y", 6),
+                   ("2", "7", "new text", "N", 5), ("2", "7", "new text (edited)", "Y", 6)]
+    assert [(r["user_id"], r["reason"]) for r in flow.rejects().collect()] == [(3, "status")]

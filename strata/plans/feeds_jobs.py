@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import demo_feeds
+from strata.operators import feeds
 from strata.sources.dataset import read_table
 from strata.sources.tables import new_workspace
 
@@ -26,7 +26,7 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def best_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demo_feeds.best_score(_t(spark, data_dir, "model_scores"))
+    return feeds.best_score(_t(spark, data_dir, "model_scores"))
 
 
 BEST_SCORE_SQL = """
@@ -35,7 +35,7 @@ SELECT run_id, MAX(score) AS best_score, COUNT(DISTINCT model) AS models FROM mo
 
 
 def threshold_route(spark: SparkSession, data_dir: str, threshold: float = ROUTE_THRESHOLD) -> DataFrame:
-    return demo_feeds.threshold_route(_t(spark, data_dir, "model_scores"), threshold)
+    return feeds.threshold_route(_t(spark, data_dir, "model_scores"), threshold)
 
 
 THRESHOLD_ROUTE_SQL = """
@@ -46,7 +46,7 @@ FROM model_scores GROUP BY run_id
 
 
 def route_summary(spark: SparkSession, data_dir: str, threshold: float = ROUTE_THRESHOLD) -> DataFrame:
-    return demo_feeds.route_summary(_t(spark, data_dir, "model_scores"), threshold)
+    return feeds.route_summary(_t(spark, data_dir, "model_scores"), threshold)
 
 
 ROUTE_SUMMARY_SQL = """
@@ -61,7 +61,7 @@ FROM runs GROUP BY day, label
 
 def series_range_scan(spark: SparkSession, data_dir: str, symbol: str = SERIES_SYMBOL, metric: str = SERIES_METRIC,
                       start: dt.datetime = SERIES_START, end: dt.datetime = SERIES_END) -> DataFrame:
-    return demo_feeds.range_scan(_t(spark, data_dir, "price_series"), start, end, metric, [symbol])
+    return feeds.range_scan(_t(spark, data_dir, "price_series"), start, end, metric, [symbol])
 
 
 SERIES_RANGE_SCAN_SQL = """
@@ -72,7 +72,7 @@ WHERE symbol = 'QXHT' AND metric = 'close' AND ts >= TIMESTAMP '2024-03-01' AND
 
 def shares_range_scan(spark: SparkSession, data_dir: str, metric: str = SHARES_METRIC,
                       start: dt.datetime = SHARES_START, end: dt.datetime = SHARES_END) -> DataFrame:
-    return demo_feeds.range_scan(_t(spark, data_dir, "price_series"), start, end, metric)
+    return feeds.range_scan(_t(spark, data_dir, "price_series"), start, end, metric)
 
 
 SHARES_RANGE_SCAN_SQL = """
@@ -83,19 +83,19 @@ SELECT * FROM price_series WHERE metric = 'shares' AND ts >= TIMESTAMP '2024-01-
 def activity_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed activity records; unusable records are written to a quarantine table."""
     log = _t(spark, data_dir, "activity_log")
-    demo_feeds.activity_rejects(log).write.parquet(new_workspace(spark, "activity_rejects"))
-    return demo_feeds.activity_records(log)
+    feeds.activity_rejects(log).write.parquet(new_workspace(spark, "activity_rejects"))
+    return feeds.activity_records(log)
 
 
 def activity_line_format(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demo_feeds.activity_lines(_t(spark, data_dir, "activity_log")).select("record_id", "line")
+    return feeds.activity_lines(_t(spark, data_dir, "activity_log")).select("record_id", "line")
 
 
 def activity_text_log(spark: SparkSession, data_dir: str, appends: int = 3) -> DataFrame:
     """Append the activity lines to a CRLF text log in several appends and read the log back."""
     from strata.plans.text_log import append_lines, read_lines
 
-    lines = demo_feeds.activity_lines(_t(spark, data_dir, "activity_log"))
+    lines = feeds.activity_lines(_t(spark, data_dir, "activity_log"))
     path = new_workspace(spark, "activity_text_log")
     bounds = lines.agg(F.min("fetched_ts").alias("lo"), F.max("fetched_ts").alias("hi")).first()
     if bounds["lo"] is not None:

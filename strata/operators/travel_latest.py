@@ -11,12 +11,15 @@ aggregation keeps hot persons cheap) and one join with the target.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.history import (
     TRAVEL_FIELDS,
     TRAVEL_LATEST_COLUMNS,
+    TRAVEL_OPEN_END,
     TRAVEL_TRACKED,
     TRAVEL_VERSION_ORDER,
     any_differs,
@@ -135,11 +138,9 @@ def change_detection(latest: DataFrame, raw: DataFrame) -> DataFrame:
     return j.select("person_id", (F.size(names) > 0).alias("changed"), names.alias("changed_columns"))
 
 
-def frozen_names(latest: DataFrame, history: DataFrame, open_end=None) -> DataFrame:
+def frozen_names(latest: DataFrame, history: DataFrame, open_end: dt.date = TRAVEL_OPEN_END) -> DataFrame:
     """Persons whose latest-table name differs from the name on an open history version."""
-    from strata.functions.history import TRAVEL_OPEN_END
-
-    end = open_end or TRAVEL_OPEN_END
+    end = open_end
     h = history.where(F.col("person_id").isNotNull() & (F.col("end_dt") == F.lit(end))).select(
         "person_id", F.col("person_name").alias("history_name"), F.col("vendor_ts").alias("history_vendor_ts")
     )

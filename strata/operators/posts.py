@@ -139,10 +139,12 @@ def retired_rows(flat: DataFrame, history: DataFrame, run_ts: dt.datetime) -> Da
 
 
 def current_rows(history: DataFrame) -> DataFrame:
+    """Rows flagged as their user's current activity."""
     return history.where(F.col("current_flag") == "Y")
 
 
 def user_stats(history: DataFrame) -> DataFrame:
+    """Per user: distinct posts, versions, current rows and the last vendor date."""
     return (
         history.where(F.col("user_id").isNotNull())
         .groupBy("user_id")

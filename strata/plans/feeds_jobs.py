@@ -26,6 +26,7 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def best_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: the best non-NULL score and the number of models reported."""
     return feeds.best_score(_t(spark, data_dir, "model_scores"))
 
 
@@ -35,6 +36,7 @@ SELECT run_id, MAX(score) AS best_score, COUNT(DISTINCT model) AS models FROM mo
 
 
 def threshold_route(spark: SparkSession, data_dir: str, threshold: float = ROUTE_THRESHOLD) -> DataFrame:
+    """Per run: accurate when the best score is strictly above ``threshold``, else inaccurate."""
     return feeds.threshold_route(_t(spark, data_dir, "model_scores"), threshold)
 
 
@@ -46,6 +48,7 @@ FROM model_scores GROUP BY run_id
 
 
 def route_summary(spark: SparkSession, data_dir: str, threshold: float = ROUTE_THRESHOLD) -> DataFrame:
+    """Runs per day of first score and label, with the label's share of the day's runs."""
     return feeds.route_summary(_t(spark, data_dir, "model_scores"), threshold)
 
 
@@ -61,6 +64,7 @@ FROM runs GROUP BY day, label
 
 def series_range_scan(spark: SparkSession, data_dir: str, symbol: str = SERIES_SYMBOL, metric: str = SERIES_METRIC,
                       start: dt.datetime = SERIES_START, end: dt.datetime = SERIES_END) -> DataFrame:
+    """One symbol's ``metric`` rows with ``start <= ts < end``."""
     return feeds.range_scan(_t(spark, data_dir, "price_series"), start, end, metric, [symbol])
 
 
@@ -72,6 +76,7 @@ WHERE symbol = 'QXHT' AND metric = 'close' AND ts >= TIMESTAMP '2024-03-01' AND
 
 def shares_range_scan(spark: SparkSession, data_dir: str, metric: str = SHARES_METRIC,
                       start: dt.datetime = SHARES_START, end: dt.datetime = SHARES_END) -> DataFrame:
+    """Every symbol's ``metric`` rows with ``start <= ts < end``."""
     return feeds.range_scan(_t(spark, data_dir, "price_series"), start, end, metric)
 
 
@@ -88,6 +93,7 @@ def activity_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_line_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log line of each activity record whose activity is text."""
     return feeds.activity_lines(_t(spark, data_dir, "activity_log")).select("record_id", "line")
 
 

@@ -75,6 +75,7 @@ FROM flat
 
 
 def posts_last_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing run and post: the element from the highest raw id, with the landing count."""
     landed = posts.last_landing(posts.flatten(_t(spark, data_dir, "post_payloads")))
     return landed.select("batch_id", "user_id", "post_id", "unique_number", "post_message", "landings")
 
@@ -90,6 +91,7 @@ SELECT batch_id, user_id, post_id, unique_number, post_message, landings FROM (
 
 
 def posts_latest_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored post: its latest stored message and batch, and its number of versions."""
     return posts.latest_text(_t(spark, data_dir, "post_history"))
 
 
@@ -114,6 +116,7 @@ stored AS ({POSTS_LATEST_TEXT_SQL})
 
 
 def posts_edited_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed posts whose message differs from the post's latest stored message."""
     return posts.edited_rows(posts.flatten(_t(spark, data_dir, "post_payloads")), _t(spark, data_dir, "post_history"))
 
 
@@ -125,6 +128,7 @@ WHERE l.post_message IS DISTINCT FROM s.post_message
 
 
 def posts_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed posts never stored, with the highest post id per user flagged current."""
     return posts.new_rows(posts.flatten(_t(spark, data_dir, "post_payloads")), _t(spark, data_dir, "post_history"))
 
 
@@ -137,6 +141,7 @@ FROM fresh
 
 
 def posts_retired_rows(spark: SparkSession, data_dir: str, run_ts: dt.datetime = FETCH_LOAD_TS) -> DataFrame:
+    """Current history rows a single run over all pending landings at ``run_ts`` would retire."""
     flat = posts.flatten(_t(spark, data_dir, "post_payloads"))
     return posts.retired_rows(flat, _t(spark, data_dir, "post_history"), run_ts)
 
@@ -153,6 +158,7 @@ WHERE current_flag = 'Y' AND TRY_CAST(user_id AS BIGINT) IN (SELECT user_id FROM
 
 # -- history views -----------------------------------------------------------------------
 def posts_current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows marked as their user's current activity."""
     return posts.current_rows(_t(spark, data_dir, "post_history"))
 
 
@@ -160,6 +166,7 @@ POSTS_CURRENT_ROWS_SQL = "SELECT * FROM post_history WHERE current_flag = 'Y'"
 
 
 def posts_user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: stored posts, versions, current rows and the last vendor date."""
     return posts.user_stats(_t(spark, data_dir, "post_history"))
 
 
@@ -171,6 +178,7 @@ FROM post_history WHERE user_id IS NOT NULL GROUP BY user_id
 
 
 def posts_history_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invariant violations of the flagged history, one row per rule and user."""
     return validation.posts_history(_t(spark, data_dir, "post_history"))
 
 
@@ -194,6 +202,7 @@ UNION ALL SELECT 'duplicate_version', user_id, CAST(n AS BIGINT) FROM d
 
 def posts_lookup(spark: SparkSession, data_dir: str, user_id: str | None = LOOKUP_USER,
                  extract_type: str | None = LOOKUP_EXTRACT) -> DataFrame:
+    """Post history rows for one user (and current rows only), current rows first."""
     return posts.lookup(_t(spark, data_dir, "post_history"), user_id, extract_type)
 
 
@@ -212,6 +221,7 @@ def posts_lookup_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def posts_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing run, newest first: payloads, users, first and last landing time, empty payloads."""
     p = _t(spark, data_dir, "post_payloads")
     flat = posts.flatten(p)
     users = flat.where(F.col("user_id").isNotNull()).groupBy("batch_id").agg(F.count_distinct("user_id").alias("users"))
@@ -243,6 +253,7 @@ GROUP BY p.batch_id ORDER BY p.batch_id DESC
 
 
 def posts_zone_close_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing run: its time on the loader's Asia/Kolkata clock and the closing date."""
     runs = posts.run_times(_t(spark, data_dir, "post_payloads"))
     return runs.select(
         "batch_id", "run_ts",
@@ -260,6 +271,7 @@ FROM post_payloads GROUP BY batch_id
 
 # -- responses -------------------------------------------------------------------------
 def posts_payload_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetched responses that cannot land, with the reason."""
     return responses.payload_errors(_t(spark, data_dir, "api_responses"))
 
 
@@ -273,6 +285,7 @@ SELECT request_id, user_id, status, reason FROM (
 
 
 def posts_newline_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status-200 bodies with line feeds escaped, and whether each parses before and after."""
     return responses.newline_repair(_t(spark, data_dir, "api_responses"))
 
 

@@ -51,6 +51,7 @@ def _flow(spark: SparkSession, data_dir: str, job: str, seeds: bool = True) -> T
 
 # -- views of the history --------------------------------------------------------------
 def travel_open_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open versions (end date 9999-12-31) of the travel history, NULL keys included."""
     return travel_history.open_versions(_t(spark, data_dir, "travel_history"))
 
 
@@ -58,6 +59,7 @@ TRAVEL_OPEN_VERSIONS_SQL = "SELECT * FROM travel_history WHERE end_dt = DATE '99
 
 
 def travel_first_load_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per person in the raw loads: date of the earliest load time and the smallest batch id."""
     return travel_history.first_load_dates(_t(spark, data_dir, "travel_raw"))
 
 
@@ -68,6 +70,7 @@ FROM travel_raw WHERE person_id IS NOT NULL GROUP BY person_id
 
 
 def travel_batch_key_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row labelled known (person already in the history) or new; NULL keys are new."""
     return travel_history.batch_key_split(_t(spark, data_dir, "travel_raw"), _t(spark, data_dir, "travel_history"))
 
 
@@ -79,6 +82,7 @@ FROM travel_raw r
 
 
 def travel_closing_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open history versions that the pending loads will close, with the end date each receives."""
     return travel_history.closing_updates(_t(spark, data_dir, "travel_history"), _t(spark, data_dir, "travel_raw"))
 
 
@@ -92,6 +96,7 @@ WHERE h.end_dt = DATE '9999-12-31'
 
 
 def travel_pending_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows of loads newer than the history, read without consuming anything."""
     history = _t(spark, data_dir, "travel_history")
     return audit.pending_rows(_t(spark, data_dir, "travel_raw"), audit.last_applied_batch(history))
 
@@ -104,6 +109,7 @@ WHERE (SELECT MAX(batch_id) FROM travel_history) IS NULL
 
 
 def travel_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole travel history by person (NULL first), most recent travel first."""
     return travel_history.history_report(_t(spark, data_dir, "travel_history"))
 
 
@@ -111,6 +117,7 @@ TRAVEL_HISTORY_REPORT_SQL = "SELECT * FROM travel_history ORDER BY person_id NUL
 
 
 def travel_history_as_of(spark: SparkSession, data_dir: str, day: dt.date = AS_OF_DAY) -> DataFrame:
+    """Travel history versions valid on ``day``."""
     return travel_history.as_of(_t(spark, data_dir, "travel_history"), day)
 
 
@@ -121,6 +128,7 @@ WHERE CAST(vendor_ts AS DATE) <= DATE '2024-01-15' AND DATE '2024-01-15' < end_d
 
 
 def travel_version_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per person: versions, open versions, zero-length versions, first and last load time."""
     return travel_history.version_stats(_t(spark, data_dir, "travel_history"))
 
 
@@ -134,6 +142,7 @@ FROM travel_history WHERE person_id IS NOT NULL GROUP BY person_id
 
 
 def travel_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load, newest first: load time, rows, files, persons and NULL-key rows."""
     return audit.travel_load_audit(_t(spark, data_dir, "travel_raw"))
 
 
@@ -145,6 +154,7 @@ FROM travel_raw GROUP BY batch_id ORDER BY batch_id DESC
 
 
 def travel_duplicate_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source files that more than one load loaded, which doubles their versions."""
     return audit.duplicate_loads(_t(spark, data_dir, "travel_raw"))
 
 
@@ -157,6 +167,7 @@ GROUP BY source_filename HAVING COUNT(DISTINCT batch_id) >= 2
 
 
 def travel_chained_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load, each person's last row and the load's last NULL-person row: the latest-table feed."""
     return travel_latest.chained_feed(_t(spark, data_dir, "travel_raw"))
 
 
@@ -171,6 +182,7 @@ FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY batch_id, person_id ORDER BY
 
 
 def travel_frozen_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persons whose latest-table name, frozen at first merge, differs from an open version's name."""
     return travel_latest.frozen_names(_t(spark, data_dir, "travel_latest"), _t(spark, data_dir, "travel_history"))
 
 
@@ -182,6 +194,7 @@ WHERE h.end_dt = DATE '9999-12-31' AND l.person_name IS DISTINCT FROM h.person_n
 
 
 def travel_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For persons in both tables: whether their last pending row changes a tracked column, and which."""
     return travel_latest.change_detection(_t(spark, data_dir, "travel_latest"), _t(spark, data_dir, "travel_raw"))
 
 
@@ -317,6 +330,7 @@ UNION ALL SELECT * FROM null_inserts
 
 
 def travel_layer_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invariant violations of the travel history and latest tables, one row per rule and person."""
     return validation.travel_layers(_t(spark, data_dir, "travel_history"), _t(spark, data_dir, "travel_latest"))
 
 
@@ -344,11 +358,13 @@ GROUP BY l.person_id
 
 
 def raw_surrogate_keys(spark: SparkSession, data_dir: str, previous_max: int = 0) -> DataFrame:
+    """Raw rows with unique numbers above ``previous_max`` that increase with the load."""
     return audit.surrogate_keys(_t(spark, data_dir, "travel_raw"), previous_max)
 
 
 # -- staged files ----------------------------------------------------------------------
 def stage_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged files with size, time, line count and whether the loader selects them."""
     return staged_csv.listing(_t(spark, data_dir, "travel_lines"))
 
 
@@ -361,6 +377,7 @@ FROM travel_lines GROUP BY file_path
 
 
 def stage_prefix_match(spark: SparkSession, data_dir: str, glob: str = "travel_history*.csv") -> DataFrame:
+    """Staged files whose name starts, ignoring case, with the glob's text before its first '*'."""
     return staged_csv.prefix_match(_t(spark, data_dir, "travel_lines"), glob)
 
 
@@ -372,6 +389,7 @@ FROM travel_lines
 
 
 def stage_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First six fields of every staged data line, before validation."""
     return staged_csv.preview(_t(spark, data_dir, "travel_lines"))
 
 
@@ -428,6 +446,7 @@ TRAVEL_CSV_LOAD_SQL = "WITH " + _CHECKED_LINES_SQL + "SELECT * FROM staged"
 
 
 def archive_processed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each staged file the loader reads moves after its rows are committed."""
     return staged_csv.archive_plan(_t(spark, data_dir, "travel_lines"))
 
 
@@ -441,6 +460,7 @@ WHERE regexp_full_match(regexp_extract(file_path, '[^/]*$'), 'travel_history.*\.
 
 
 def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid data lines of the eligible staged files with the first rule they break."""
     lines = staged_csv.eligible_lines(_t(spark, data_dir, "travel_lines"))
     return staged_csv.rejects(staged_csv.parse(lines))
 

@@ -50,7 +50,7 @@ _LOG_SCHEMA = StructType([
 
 def shared_root(spark: SparkSession) -> str:
     """Shared folder named by the cluster in ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a folder every executor can reach")
     return root.rstrip("/")

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import jsontext
 from strata.functions.history import POSTS_HISTORY_COLUMNS, POSTS_OPEN_END, midnight
+from strata.operators.skew import salted_join
 from strata.sources.tables import ensure_checkpoint_dir
 
 
@@ -122,7 +123,7 @@ def new_rows(flat: DataFrame, history: DataFrame) -> DataFrame:
     fresh = landed.join(stored, on=["user_id", "post_id"], how="left_anti")
     # The highest new post id per user comes from an aggregate, not a per-user window.
     top = fresh.groupBy("user_id").agg(F.max("post_id").alias("_top"))
-    return fresh.join(top, on="user_id").select(
+    return salted_join(fresh, top, ["user_id"]).select(
         "user_id", "post_id", "post_message", "unique_number",
         F.when(F.col("post_id") == F.col("_top"), F.lit("Y")).otherwise(F.lit("N")).alias("current_flag"),
     )

@@ -1,0 +1,49 @@
+"""Joins that stay balanced when one key holds a large share of the big side.
+
+A sort-merge join sends every row of a key to one task. :func:`salted_join`
+first estimates each key's row count from a sample of the big side; keys
+estimated above ``hot_rows`` are *hot*. Hot rows of the big side are spread
+over ``salts`` sub-keys by a hash of the row, and the matching rows of the
+small side are copied once per sub-key; other keys join as usual. The set of
+hot keys is broadcast: every hot key holds at least ``hot_rows`` rows, so
+there are at most ``rows / hot_rows`` of them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def hot_keys(big: DataFrame, on: Sequence[str], hot_rows: int, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """Keys whose estimated row count in ``big`` is at least ``hot_rows``."""
+    need = max(1, int(hot_rows * fraction))
+    return (
+        big.select(*on).sample(fraction=fraction, seed=seed)
+        .dropna(subset=list(on))
+        .groupBy(*on).count()
+        .where(F.col("count") >= need)
+        .select(*on)
+    )
+
+
+def salted_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
+                hot_rows: int = 5_000_000, salts: int = 64, fraction: float = 0.01) -> DataFrame:
+    """``big.join(small, on, how)`` with hot keys of ``big`` spread over ``salts`` tasks.
+
+    ``how`` is ``inner`` or ``left`` (the big side is kept whole).
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("salted_join supports inner and left joins")
+    hot = F.broadcast(hot_keys(big, on, hot_rows, fraction).withColumn("_hot", F.lit(True)))
+    b = big.join(hot, on=list(on), how="left")
+    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))).otherwise(0)
+    b = b.withColumn("_salt", salt.cast("int")).drop("_hot")
+    s = small.join(hot, on=list(on), how="left")
+    s = s.withColumn(
+        "_salt",
+        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
+    ).drop("_hot")
+    return b.join(s, on=list(on) + ["_salt"], how=how).drop("_salt")

@@ -1,0 +1,25 @@
+"""Salted joins return exactly what the plain join returns, hot keys included."""
+
+from __future__ import annotations
+
+from strata_test_helpers import rows
+from strata.operators.skew import hot_keys, salted_join
+
+
+def _tables(spark):
+    # One hot key holding most rows, a few cold ones, a NULL key, repeated rows.
+    big = [("hot", i % 5) for i in range(400)] + [("a", 1), ("b", 2), ("b", 2), (None, 3)]
+    small = [("hot", "H"), ("a", "A"), ("c", "C"), (None, "N")]
+    return (spark.createDataFrame(big, "k string, v int"), spark.createDataFrame(small, "k string, w string"))
+
+
+def test_hot_key_is_found(spark):
+    big, _ = _tables(spark)
+    assert [r["k"] for r in hot_keys(big, ["k"], hot_rows=100, fraction=1.0).collect()] == ["hot"]
+
+
+def test_salted_join_equals_plain_join(spark):
+    big, small = _tables(spark)
+    for how in ("inner", "left"):
+        got = salted_join(big, small, ["k"], how=how, hot_rows=50, salts=7, fraction=1.0)
+        assert rows(got.select("k", "v", "w")) == rows(big.join(small, on="k", how=how).select("k", "v", "w"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from strata.sources.dataset import read_table
-from strata.sources.tables import new_workspace
+from strata.sources.tables import new_workspace, shared_root
 
 # Target tables of the loads: raw, history and latest for travel; raw and history for posts.
 TARGET_TABLES = ["travel_raw", "travel_history", "travel_latest", "post_payloads", "post_history"]
@@ -43,7 +43,8 @@ def create_typed_tables(spark: SparkSession, data_dir: str, database: str = "str
                         replace: bool = False) -> DataFrame:
     """Create the namespace and the five target tables typed like the given tables of ``data_dir``."""
     root = new_workspace(spark, "create_typed_tables")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
+    # The namespace lives in the shared folder too, not in a warehouse folder local to this machine.
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)} LOCATION '{shared_root(spark)}/strata/databases/{database}'")
     for name in TARGET_TABLES:
         schema = read_table(spark, data_dir, name).schema
         create_table(spark, database, name, schema, f"{root}/{name}", replace=replace)

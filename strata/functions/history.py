@@ -54,21 +54,6 @@ def changed_names(pairs: Sequence[tuple[str, Column, Column]]) -> Column:
     )
 
 
-def travel_order_struct(prefix: Sequence[str] = ("batch_id",)) -> Column:
-    """Struct whose natural order is the travel version order.
-
-    Struct comparison puts NULL fields first, which gives ``travel_date`` its
-    NULL-first order; ``max`` of this struct picks a person's last version.
-    """
-    return F.struct(*[F.col(c) for c in list(prefix) + TRAVEL_VERSION_ORDER])
-
-
-def travel_order_columns(prefix: Sequence[str] = ("batch_id",)) -> list[Column]:
-    """Sort expressions for the travel version order (NULL travel dates first)."""
-    cols = [F.col(c).asc_nulls_first() for c in prefix]
-    return cols + [F.col(c).asc_nulls_first() for c in TRAVEL_VERSION_ORDER]
-
-
 def midnight(ts: Column) -> Column:
     """Timestamp (without zone) of the start of the day of ``ts``."""
     return F.to_timestamp_ntz(F.to_date(ts))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,3 +19,8 @@ def utc_to_zone(ts_ntz: Column, zone: str = LOADER_ZONE) -> Column:
 def zone_date(ts_ntz: Column, zone: str = LOADER_ZONE) -> Column:
     """Calendar date of a UTC wall-clock time as seen in ``zone``."""
     return F.to_date(utc_to_zone(ts_ntz, zone))
+
+
+def wall_clock(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal of a naive wall-clock time, whatever the session or process zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.functions.clock import wall_clock
+
 from strata.functions import jsontext
 
 # Text put before each activity in the activity log.
@@ -41,7 +43,7 @@ def route_summary(scores: DataFrame, threshold: float = 8.0) -> DataFrame:
 def range_scan(series: DataFrame, start: dt.datetime, end: dt.datetime, metric: str,
                symbols: list[str] | None = None) -> DataFrame:
     """Rows of ``metric`` (and ``symbols`` if given) with ``start <= ts < end``; pushed to the scan."""
-    cond = (F.col("metric") == F.lit(metric)) & (F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end))
+    cond = (F.col("metric") == F.lit(metric)) & (F.col("ts") >= wall_clock(start)) & (F.col("ts") < wall_clock(end))
     if symbols is not None:
         cond = cond & F.col("symbol").isin(*symbols)
     return series.where(cond)

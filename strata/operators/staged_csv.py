@@ -14,6 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.clock import wall_clock
+
 from strata.functions import csvline
 from strata.functions.files import (
     TRAVEL_FILE_GLOB,
@@ -128,7 +130,7 @@ def valid_rows(parsed: DataFrame, load_ts: dt.datetime, batch_id: int) -> DataFr
     return parsed.where(F.col("reason").isNull()).select(
         *TRAVEL_FIELDS,
         file_name(F.col("file_path")).alias("source_filename"),
-        F.lit(load_ts).cast("timestamp_ntz").alias("insert_ts"),
+        wall_clock(load_ts).alias("insert_ts"),
         F.lit(batch_id).cast("bigint").alias("batch_id"),
     )
 

@@ -49,3 +49,18 @@ def test_loader_clock_dates_late_runs_on_the_next_day(spark):
     out = df.select(utc_to_zone(F.col("ts")).alias("local"), zone_date(F.col("ts")).alias("d")).collect()
     assert [r["d"] for r in out] == [dt.date(2024, 6, 1), dt.date(2024, 6, 2)]
     assert out[1]["local"] == dt.datetime(2024, 6, 2, 0, 0)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf_dir):
+    from strata_test_helpers import assert_same_rows
+    from strata.plans import feeds_jobs, posts_jobs, travel_jobs
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same_rows(feeds_jobs.series_range_scan(spark, sf_dir), feeds_jobs.SERIES_RANGE_SCAN_SQL, sf_dir)
+        assert_same_rows(travel_jobs.travel_csv_load(spark, sf_dir), travel_jobs.TRAVEL_CSV_LOAD_SQL, sf_dir)
+        assert_same_rows(posts_jobs.posts_zone_close_dates(spark, sf_dir), posts_jobs.POSTS_ZONE_CLOSE_DATES_SQL,
+                         sf_dir)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

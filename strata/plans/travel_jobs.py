@@ -473,10 +473,18 @@ def travel_csv_load(spark: SparkSession, data_dir: str, load_ts: dt.datetime = S
 
 
 def travel_end_to_end(spark: SparkSession, data_dir: str, load_ts: dt.datetime = STAGED_LOAD_TS,
-                      batch_id: int = STAGED_BATCH_ID) -> DataFrame:
-    """Load staged files, apply pending loads to history, merge latest; returns the latest table."""
+                      batch_id: int = STAGED_BATCH_ID, stage_root: str | None = None) -> DataFrame:
+    """Load staged files, apply pending loads to history, merge latest; returns the latest table.
+
+    The staged files are the ``travel_lines`` table of ``data_dir``, or, with
+    ``stage_root``, the files in that folder, which are then moved to their
+    ``processed_datafiles/`` folders once their load is committed.
+    """
+    from strata.sources.stage import read_stage
+
     flow = _flow(spark, data_dir, "travel_end_to_end")
-    return flow.run(_t(spark, data_dir, "travel_lines"), load_ts, batch_id)
+    lines = read_stage(spark, stage_root) if stage_root else _t(spark, data_dir, "travel_lines")
+    return flow.run(lines, load_ts, batch_id, stage_root=stage_root)
 
 
 TRAVEL_END_TO_END_SQL = _latest_merge_sql(

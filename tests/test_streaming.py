@@ -118,3 +118,15 @@ def test_posts_flow_fetches_lands_and_applies(spark):
     assert got == [("1", "1", "hello", "N", 6), ("1", "2", "it's me", "Y", 6),
                    ("2", "7", "new text", "N", 5), ("2", "7", "new text (edited)", "Y", 6)]
     assert [(r["user_id"], r["reason"]) for r in flow.rejects().collect()] == [(3, "status")]
+
+
+def test_end_to_end_from_a_stage_folder_archives_what_it_read(spark, odd_dir):
+    from strata.plans import travel_jobs
+
+    stage = tempfile.mkdtemp(prefix="stage-")
+    _write(stage, "travel/travel_history_q.csv", [HEADER, "P000000001,Ann,F1,A,B,2024-09-01"])
+    _write(stage, "travel/summary_q.csv", [HEADER, "P000000001,Ann,F9,A,B,2024-09-01"])
+    latest = travel_jobs.travel_end_to_end(spark, odd_dir, stage_root=stage)
+    assert latest.where("person_id = 'P000000001'").select("flight_id").collect()[0][0] == "F1"
+    assert os.path.exists(os.path.join(stage, "travel/processed_datafiles/travel_history_q.csv"))
+    assert os.path.exists(os.path.join(stage, "travel/summary_q.csv"))

@@ -65,7 +65,9 @@ def surrogate_keys(raw: DataFrame, previous_max: int = 0, out: str = "row_number
     wide as its span of ``monotonically_increasing_id`` values; blocks are laid
     out in (load, partition) order from a small per-block summary, and a row's
     number is its block start plus its offset in the block. Numbers within a
-    load are unordered and may leave gaps.
+    load are unordered and may leave gaps. The input must be read
+    deterministically (a file scan is: a recomputed task sees the same rows in
+    the same order); for any other input, checkpoint it first.
     """
     d = raw.withColumn("_mid", F.monotonically_increasing_id()).withColumn("_pid", F.spark_partition_id())
     blocks = d.groupBy("batch_id", "_pid").agg(F.min("_mid").alias("_lo"), F.max("_mid").alias("_hi"))

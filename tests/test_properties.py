@@ -64,3 +64,11 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf_dir):
                          sf_dir)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_command_line_runs_a_job(spark, sf_dir, capsys):
+    from strata.__main__ import jobs, main
+
+    assert "travel_end_to_end" in jobs() and "posts_history_apply" in jobs()
+    assert main(["travel_open_versions", sf_dir]) == 0
+    assert "travel_open_versions:" in capsys.readouterr().out

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from strata.plans.posts import PostsFlow
+from strata.plans.travel import TravelFlow
 from strata.sources.tables import TableStore
 
 
@@ -55,6 +56,23 @@ def deliver_to_table(store: TableStore, table: str) -> Callable[[DataFrame, int]
     return sink
 
 
+def apply_travel_loads(flow: TravelFlow) -> Callable[[DataFrame, int], None]:
+    """Sink handing each micro-batch of raw rows to the history load, then the latest merge.
+
+    The rows are committed to the flow's raw table once per load (a replayed
+    micro-batch finds its loads committed and adds nothing), and the flow
+    applies every load newer than the last one applied.
+    """
+
+    def sink(batch: DataFrame, epoch: int) -> None:
+        for load in sorted(r[0] for r in batch.select("batch_id").distinct().collect()):
+            flow.store.append("raw", batch.where(F.col("batch_id") == load), load)
+        flow.apply_history()
+        flow.merge_latest()
+
+    return sink
+
+
 def apply_posts_runs(flow: PostsFlow) -> Callable[[DataFrame, int], None]:
     """Sink applying the landing runs of each micro-batch to the flagged history.
 

@@ -130,3 +130,21 @@ def test_end_to_end_from_a_stage_folder_archives_what_it_read(spark, odd_dir):
     assert latest.where("person_id = 'P000000001'").select("flight_id").collect()[0][0] == "F1"
     assert os.path.exists(os.path.join(stage, "travel/processed_datafiles/travel_history_q.csv"))
     assert os.path.exists(os.path.join(stage, "travel/summary_q.csv"))
+
+
+def test_raw_change_feed_drives_the_history_load(spark, odd_dir):
+    from strata.operators import travel_history, travel_latest
+
+    raw = spark.read.parquet(f"{odd_dir}/travel_raw.parquet")
+    history = spark.read.parquet(f"{odd_dir}/travel_history.parquet")
+    latest = spark.read.parquet(f"{odd_dir}/travel_latest.parquet")
+    batches = sorted(r[0] for r in raw.select("batch_id").distinct().collect())
+    ws = new_workspace(spark, "test_raw_feed_history")
+    flow = TravelFlow(spark, TableStore(spark, f"{ws}/tables"), history_seed=history, latest_seed=latest)
+    sink = change_feed.apply_travel_loads(flow)
+    half = len(batches) // 2
+    for part in (batches[:half], batches[half:]):
+        raw.where(raw.batch_id.isin(part)).write.mode("append").partitionBy("batch_id").parquet(f"{ws}/raw")
+        change_feed.run_available(spark, f"{ws}/raw", TRAVEL_RAW_SCHEMA, f"{ws}/_ck", sink)
+    assert rows(flow.history()) == rows(travel_history.apply_loads(history, raw))
+    assert rows(flow.latest()) == rows(travel_latest.merge_loads(latest, raw))

@@ -9,11 +9,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import packing
+from strata.llm import bpe, packing, repeats
 from strata.sources.dataset import read_table
 
+#: What lies between words: space, tab, newline, vertical tab, form feed, carriage return.
+WORD_GAP = r"[\x20\x09-\x0D]+"
+
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 tokens: where each piece lies, with a checksum of its ids."""
     pieces = packing.pack(read_table(spark, data_dir, "documents"))
     return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once passages of 20 words that occurred earlier are cut out."""
+    left = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+    words = F.filter(F.split(F.coalesce("text", F.lit("")), WORD_GAP), lambda w: w != "")
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(words, " "), 256).alias("kept_sha256"))
+
+
+def subword_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count and digests of every document's token ids and of the text they decode to."""
+    encoded = bpe.encode(read_table(spark, data_dir, "documents"))
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

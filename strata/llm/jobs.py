@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, packing, repeats
+from strata.llm import bpe, linedup, packing, repeats
 from strata.sources.dataset import read_table
 
 #: What lies between words: space, tab, newline, vertical tab, form feed, carriage return.
@@ -34,3 +34,8 @@ def subword_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = bpe.encode(read_table(spark, data_dir, "documents"))
     return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of three or more lines that occurred earlier."""
+    return linedup.remove_repeated_lines(read_table(spark, data_dir, "documents"))

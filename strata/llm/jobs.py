@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, linedup, packing, repeats
+from strata.llm import bpe, linedup, neardup, packing, repeats
 from strata.sources.dataset import read_table
 
 #: What lies between words: space, tab, newline, vertical tab, form feed, carriage return.
@@ -39,3 +39,8 @@ def subword_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the runs of three or more lines that occurred earlier."""
     return linedup.remove_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near-duplicates by two-word shingles at a similarity of 0.8."""
+    return neardup.near_duplicates(read_table(spark, data_dir, "documents"), shingle=2)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, linedup, neardup, packing, repeats
+from strata.llm import bpe, language, linedup, neardup, packing, quality, repeats
 from strata.sources.dataset import read_table
 
 #: What lies between words: space, tab, newline, vertical tab, form feed, carriage return.
@@ -44,3 +44,17 @@ def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near-duplicates by two-word shingles at a similarity of 0.8."""
     return neardup.near_duplicates(read_table(spark, data_dir, "documents"), shingle=2)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them; the rest is held out."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    found = language.identify(docs, language.fit(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text counts and whether it passes the base and the learned quality rules."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return quality.judge(docs, labels)

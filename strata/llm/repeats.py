@@ -52,6 +52,15 @@ def first_windows(hashes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarra
     return distinct, first, np.searchsorted(ranges, np.arange(parts + 1, dtype=np.uint64))
 
 
+def squeeze(ascending: np.ndarray) -> bytes:
+    """Ascending unsigned numbers as steps, all first bytes, then all second bytes and so on; the zeros of small steps compress well."""
+    return np.diff(ascending, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unsqueeze(data: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
+
+
 def cut_words(text: bytes, covered: np.ndarray) -> tuple[bytes, list[dict]]:
     """``text`` without its covered words, and the runs of words that went."""
     raw = SEPARATOR[np.frombuffer(text, np.uint8)]
@@ -99,7 +108,7 @@ def remove_repeats(docs: DataFrame, width: int = 20, id_col: str = "doc_id", tex
         for part, (begin, end) in enumerate(zip(bounds[:-1], bounds[1:])):
             if begin < end:
                 ids, which = np.unique(owner[begin:end], return_inverse=True)
-                rows.append((part, key[0].as_py(), distinct[begin:end].tobytes(), ids.tobytes(),
+                rows.append((part, key[0].as_py(), squeeze(distinct[begin:end]), ids.tobytes(),
                              which.astype(np.min_scalar_type(len(ids))).tobytes()))
         columns = list(zip(*rows)) or [[]] * 5
         kinds = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
@@ -107,7 +116,7 @@ def remove_repeats(docs: DataFrame, width: int = 20, id_col: str = "doc_id", tex
                                     ["part", "block", "hashes", "ids", "which"])
 
     def judge(table):
-        hashes = [np.frombuffer(x, np.uint64) for x in table["hashes"].to_pylist()]
+        hashes = [unsqueeze(x) for x in table["hashes"].to_pylist()]
         owners = []
         for ids, which in zip(table["ids"].to_pylist(), table["which"].to_pylist()):
             ids = np.frombuffer(ids, np.int64)
@@ -144,7 +153,7 @@ def remove_repeats(docs: DataFrame, width: int = 20, id_col: str = "doc_id", tex
             [table["row"], pa.array([t for t, _ in done], pa.binary()), pa.array(counts), pa.array(gone, pa.int64()),
              pa.array([r for _, r in done], runs)], ["row", "text", *RESULTS])
 
-    answers = (blocks.select("block", "order", "text").groupBy("block")
+    answers = (blocks.groupBy("block")  # all columns, as below: the same shuffle can serve both
                .applyInArrow(send, "part int, block int, hashes binary, ids binary, which binary")
                .groupBy("part").applyInArrow(judge, "block int, part int, windows long, later binary"))
     schema = T.StructType([blocks.schema["row"], *T._parse_datatype_string(

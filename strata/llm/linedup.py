@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.arrays import bound
 from strata.llm.storage import stored
 
 
@@ -31,7 +32,8 @@ def remove_repeated_lines(docs: DataFrame, run: int = 3, id_col: str = "doc_id",
     lines = F.split("text", "\n")
     solid = F.filter(lines, lambda x: F.trim(x) != "")
     hashed = rows.select("doc", F.transform(solid, lambda x: F.xxhash64(x)).alias("lines")).where(F.size("lines") >= run)
-    windows = F.transform(F.sequence(F.lit(1), F.size("lines") - (run - 1)), lambda i: window(F.slice("lines", i, run), i))
+    windows = bound(F.col("lines"), lambda v: F.transform(
+        F.sequence(F.lit(1), F.size(v) - (run - 1)), lambda i: bound(F.slice(v, i, run), lambda part: window(part, i))))
     prints = stored(hashed.select("doc", windows.alias("windows")), "line-windows")
 
     chosen = F.filter("windows", lambda w, i: (i == 0) | (w.at != F.try_element_at("windows", i).at))
@@ -43,16 +45,24 @@ def remove_repeated_lines(docs: DataFrame, run: int = 3, id_col: str = "doc_id",
     later = (placed.join(first, "content").where(~F.struct("doc", "start").eqNullSafe(F.col("first")))
              .groupBy(F.xxhash64("doc").alias("key")).agg(F.collect_set("start").alias("starts")))
 
-    numbers = F.filter(F.sequence(F.lit(1), F.size(lines)), lambda i: F.trim(F.element_at(lines, i)) != "")
-    cut = (rows.withColumn("key", F.xxhash64("doc")).join(later, "key", "left")
-           .withColumn("lines", F.when(F.col("starts").isNotNull(), lines))
-           .withColumn("solid", F.when(F.col("starts").isNotNull(), numbers))
-           .withColumn("gone", F.array_distinct(F.flatten(F.transform("starts", lambda s: F.slice("solid", s, run))))))
-    kept = F.array_except(F.sequence(F.lit(1), F.size("lines")), F.col("gone"))
-    text = F.when(F.col("starts").isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.element_at("lines", i)), "\n"))
+    cut = rows.withColumn("key", F.xxhash64("doc")).join(later, "key", "left").withColumn("cut", F.when(
+        F.col("starts").isNotNull(), bound(F.split("text", "\n"), lambda lines: without_runs(lines, F.col("starts"), run))))
+    text = F.when(F.col("starts").isNull(), F.col("text")).otherwise(F.col("cut.text"))
     return cut.select(*[text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns if c != "lines_removed"],
-                      F.when(F.col("starts").isNull(), 0).otherwise(F.size("gone")).alias("lines_removed"))
+                      F.coalesce("cut.removed", F.lit(0)).alias("lines_removed"))
+
+
+def without_runs(lines, starts, run):
+    """``lines`` joined without the runs that start at the given lines (blank ones not counted), and how many went."""
+    solid = F.array_compact(F.transform(lines, lambda x, i: F.when(F.trim(x) != "", i + 1)))
+    gone = bound(solid, lambda places: F.array_distinct(F.flatten(F.transform(starts, lambda s: F.slice(places, s, run)))))
+
+    def join(gone):
+        kept = F.array_except(F.sequence(F.lit(1), F.size(lines)), gone)
+        return F.struct(F.array_join(F.transform(kept, lambda i: F.element_at(lines, i)), "\n").alias("text"),
+                        F.size(gone).alias("removed"))
+
+    return bound(gone, join)
 
 
 def window(lines, start):

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, language, linedup, neardup, packing, quality, repeats
+from strata.llm import bpe, language, licenses, linedup, neardup, packing, quality, repeats
 from strata.sources.dataset import read_table
 
 #: What lies between words: space, tab, newline, vertical tab, form feed, carriage return.
@@ -58,3 +58,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text counts and whether it passes the base and the learned quality rules."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     return quality.judge(docs, labels)
+
+
+def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that contains a known licence notice or text, and which."""
+    return licenses.scan(read_table(spark, data_dir, "documents"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from strata.llm.packing import byte_alphabet
-from strata.llm.words import in_batches
+from strata.llm.words import in_batches, sliced
 
 
 class Vocabulary:
@@ -163,11 +163,8 @@ def encode(docs: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id"
         vocabulary = load_vocabulary(spec)
         for batch in batches:
             schema = pa.schema([batch.schema.field(0), ("ids", pa.binary()), ("decoded", pa.string())])
-            sizes = np.cumsum([len(t.as_buffer() or b"") if t.is_valid else 0 for t in batch.column(1)])
-            cuts = [0, *np.flatnonzero(np.diff(sizes // block_bytes)) + 1, len(sizes)]
-            for begin, end in zip(cuts, cuts[1:]):
-                yield from in_batches(block(vocabulary, batch.slice(begin, end - begin)), schema,
-                                      lambda row: len(row[1]) + len(row[2]) + 40)
+            for part in sliced(batch, 1, block_bytes):
+                yield from in_batches(block(vocabulary, part), schema, lambda row: len(row[1]) + len(row[2]) + 40)
 
     def block(vocabulary, batch):
         texts, words = batch.column(1).to_pylist(), set()

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, language, licenses, linedup, neardup, packing, quality, repeats
+from strata.llm import bpe, language, licenses, linedup, neardup, packing, quality, repeats, search
 from strata.sources.dataset import read_table
 
 #: What lies between words: space, tab, newline, vertical tab, form feed, carriage return.
@@ -63,3 +63,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that contains a known licence notice or text, and which."""
     return licenses.scan(read_table(spark, data_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth document, the ten documents that its whole text finds by BM25."""
+    docs = read_table(spark, data_dir, "documents")
+    return search.search(docs.where("doc_id % 20 = 0"), docs)

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 #: Odd 64-bit multiplier (the golden ratio's bits) that spreads the low bits of a sum over the word.
@@ -44,3 +45,12 @@ def in_batches(rows: Iterable[tuple], schema: pa.Schema, size_of, most: int = 8_
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(column, field.type) for column, field in zip(zip(*rows), schema)], schema=schema)
+
+
+def sliced(batch: pa.RecordBatch, column: int, most: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices that hold about ``most`` bytes of the texts in ``column``, one row at least."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = [0, *np.flatnonzero(np.diff(sizes // most)) + 1, len(sizes)]
+    for begin, end in zip(cuts, cuts[1:]):
+        if begin < end:
+            yield batch.slice(begin, end - begin)

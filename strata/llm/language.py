@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.words import sliced
+
 UNKNOWN = "und"
 #: First code points of blocks whose letters belong to one script, with the script's name.
 SCRIPTS = [
@@ -25,6 +27,8 @@ SCRIPTS = [
 NAMES = sorted({name for _, name in SCRIPTS})
 STARTS = np.array([start for start, _ in SCRIPTS])
 SCRIPT_OF = np.array([NAMES.index(name) for _, name in SCRIPTS])
+#: Bytes of text whose letters, and whose words, are looked at in one go.
+LETTER_BYTES, WORD_BYTES = 1_000_000, 16_000_000
 #: Slots that letter triples are hashed to.
 SLOTS = 1 << 16
 #: Score of a language whose script a word doesn't use.
@@ -77,8 +81,8 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", mos
         rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(int(1_000_000 * most_rows / count)))
 
     def tally(batches):
-        for batch in batches:
-            texts, langs = batch.column(0).to_pylist(), np.array(batch.column(1).to_pylist())
+        for part in (part for batch in batches for part in sliced(batch, 0, LETTER_BYTES)):
+            texts, langs = part.column(0).to_pylist(), np.array(part.column(1).to_pylist())
             for lang in np.unique(langs):
                 slots, first, points, _ = letters_of([texts[i] for i in np.flatnonzero(langs == lang)])
                 scripts = SCRIPT_OF[np.searchsorted(STARTS, points, side="right") - 1]
@@ -95,7 +99,7 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", mos
         part = counted[counted["kind"] == kind]
         table[part["value"], np.searchsorted(languages, part["lang"])] += part["n"]
     share = scripts / np.maximum(scripts.sum(0), 1)
-    return Model(languages, np.log(triples / triples.sum(0)).astype(np.float32), np.where(share >= 0.01, 0, WRONG_SCRIPT))
+    return Model(languages, np.log(triples / triples.sum(0)).astype(np.float32), np.where(share >= 0.01, 0, WRONG_SCRIPT).astype(np.float32))
 
 
 def best_path(scores: np.ndarray, text_of: np.ndarray, switch: float) -> np.ndarray:
@@ -142,25 +146,34 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
 
     def run(batches):
         for batch in batches:
-            yield label(batch)
+            for part in sliced(batch, 1, WORD_BYTES):
+                yield label(part)
+
+    def score(part):
+        slots, first, points, text_of = letters_of(part.column(1).to_pylist())
+        if not len(first):
+            return np.zeros((0, len(model.languages)), np.float32), text_of, first
+        script = SCRIPT_OF[np.searchsorted(STARTS, points, side="right") - 1]
+        return np.add.reduceat(model.triples[slots], first) + model.scripts[script], text_of, np.diff(np.append(first, len(slots)))
 
     def label(batch):
-        texts = batch.column(1).to_pylist()
-        slots, first, points, text_of = letters_of(texts)
-        shares, spans = np.zeros((len(texts), len(names))), [[] for _ in texts]
-        if len(first) and model.languages:
-            script = SCRIPT_OF[np.searchsorted(STARTS, points, side="right") - 1]
-            scores = np.add.reduceat(model.triples[slots], first) + model.scripts[script]
+        shares, spans, before, parts = np.zeros((len(batch), len(names))), [[] for _ in range(len(batch))], 0, []
+        for part in sliced(batch, 1, LETTER_BYTES):
+            scores, text_of, lengths = score(part)
+            parts.append((scores, text_of + before, lengths))
+            before += len(part)
+        scores, text_of, lengths = map(np.concatenate, zip(*parts)) if parts else ([], [], [])
+        if len(scores) and model.languages:
             path = best_path(scores, text_of, switch)
-            np.add.at(shares, (text_of, path), np.diff(np.append(first, len(slots))))
+            np.add.at(shares, (text_of, path), lengths)
             cuts = np.flatnonzero(np.append(True, (path[1:] != path[:-1]) | (text_of[1:] != text_of[:-1])))
             for text, lang, words in zip(text_of[cuts].tolist(), names[path[cuts]].tolist(), np.diff(np.append(cuts, len(path))).tolist()):
                 spans[text].append({"lang": lang, "words": words})
         letters = shares.sum(1)
         best = np.where(letters > 0, shares.argmax(1), len(names) - 1)
-        score = shares.max(1) / np.maximum(letters, 1)
+        share = shares.max(1) / np.maximum(letters, 1)
         kind = pa.list_(pa.struct([("lang", pa.string()), ("words", pa.int64())]))
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(names[best].tolist(), pa.string()), pa.array(score),
+        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(names[best].tolist(), pa.string()), pa.array(share),
                                            pa.array(spans, kind)], ["doc_id", "lang_pred", "score", "spans"])
 
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double, "

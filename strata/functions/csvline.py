@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 # One field with the comma before it; the line gets a leading comma so that
 # every match is at least one character long and empty fields are kept.
-_FIELD = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
-_QUOTED = r'^"((?:[^"]|"")*)"$'
+# The repetition gives nothing back (``*+``), so a long quoted field needs no deep recursion.
+_FIELD = r',("(?:[^"]|"")*+"(?=,|$)|[^,]*)'
+_QUOTED = r'^"((?:[^"]|"")*+)"$'
 
 
 def strip_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, r"\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def is_blank(line: Column) -> Column:

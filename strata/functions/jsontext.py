@@ -10,6 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: Bytes of text from which a valid document may be too large for a variant.
+LONG = 8_000_000
+
+
 def parse(text: Column) -> Column:
     """Variant of the text, SQL NULL when it is not valid JSON."""
     return F.try_parse_json(text)
@@ -17,7 +21,19 @@ def parse(text: Column) -> Column:
 
 def is_valid(text: Column) -> Column:
     """True when the text parses as JSON (``null`` included), false otherwise."""
-    return F.coalesce(F.try_parse_json(text).isNotNull(), F.lit(False))
+    long = F.from_json(text, "array<string>").isNotNull() | F.from_json(text, "map<string,string>").isNotNull()
+    return F.coalesce(F.try_parse_json(text).isNotNull() | ((F.octet_length(text) > LONG) & long), F.lit(False))
+
+
+def elements(text: Column) -> Column:
+    """The elements of a JSON array as ``array<variant>``, NULL for any other text.
+
+    A variant holds at most 16 MB, so an array that doesn't fit is split into its elements first; a
+    single element over the limit raises an error instead of getting lost.
+    """
+    each = F.transform(F.from_json(text, "array<string>"), lambda e: F.when(F.octet_length(e) > LONG, F.parse_json(e))
+                       .otherwise(F.coalesce(F.try_parse_json(e), e.cast("variant"), F.parse_json(F.lit("null")))))
+    return F.coalesce(as_array(F.try_parse_json(text)), F.when(F.octet_length(text) > LONG, each))
 
 
 def as_array(v: Column) -> Column:

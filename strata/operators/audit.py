@@ -61,9 +61,9 @@ def duplicate_loads(raw: DataFrame) -> DataFrame:
 def surrogate_keys(raw: DataFrame, previous_max: int = 0, out: str = "row_number") -> DataFrame:
     """Unique 64-bit numbers above ``previous_max`` that increase with ``batch_id``.
 
-    No global window: every (task partition, load) pair reserves a block as
-    wide as its span of ``monotonically_increasing_id`` values; blocks are laid
-    out in (load, partition) order from a small per-block summary, and a row's
+    Every (task partition, load) pair reserves a block as
+    wide as its span of ``monotonically_increasing_id`` values. Loads follow each
+    other by their total width, blocks of a load by partition, and a row's
     number is its block start plus its offset in the block. Numbers within a
     load are unordered and may leave gaps. The input must be read
     deterministically (a file scan is: a recomputed task sees the same rows in
@@ -71,10 +71,13 @@ def surrogate_keys(raw: DataFrame, previous_max: int = 0, out: str = "row_number
     """
     d = raw.withColumn("_mid", F.monotonically_increasing_id()).withColumn("_pid", F.spark_partition_id())
     blocks = d.groupBy("batch_id", "_pid").agg(F.min("_mid").alias("_lo"), F.max("_mid").alias("_hi"))
-    w = Window.orderBy(F.col("batch_id").asc_nulls_first(), "_pid").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn(
-        "_base", F.lit(previous_max + 1) + F.coalesce(F.sum(F.col("_hi") - F.col("_lo") + 1).over(w), F.lit(0))
-    )
+    blocks = blocks.withColumn("_width", F.col("_hi") - F.col("_lo") + 1)
+    before = lambda w: F.coalesce(F.sum("_width").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # One row a load here, so a single task sums them; the blocks of each load are summed apart.
+    loads = blocks.groupBy("batch_id").agg(F.sum("_width").alias("_width")).select(
+        F.col("batch_id").alias("_load"), before(Window.orderBy(F.col("batch_id").asc_nulls_first())).alias("_start"))
+    blocks = blocks.withColumn("_within", before(Window.partitionBy("batch_id").orderBy("_pid"))).join(
+        loads, F.col("batch_id").eqNullSafe(F.col("_load"))).withColumn("_base", F.lit(previous_max + 1) + F.col("_start") + F.col("_within"))
     blocks = blocks.select(F.col("batch_id").alias("_b"), F.col("_pid").alias("_p"), "_lo", "_base")
     return (
         d.join(blocks, on=[d["batch_id"].eqNullSafe(F.col("_b")), d["_pid"] == F.col("_p")], how="inner")

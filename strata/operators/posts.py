@@ -31,17 +31,16 @@ from pyspark.sql import functions as F
 
 from strata.functions import jsontext
 from strata.functions.history import POSTS_HISTORY_COLUMNS, POSTS_OPEN_END, midnight
-from strata.operators.skew import salted_join
+from strata.operators.sequence import lead_in_chain
 from strata.sources.tables import ensure_checkpoint_dir
 
 
 # -- flattening -------------------------------------------------------------------
 def flatten(payloads: DataFrame) -> DataFrame:
     """One typed row per element of each payload that is a JSON array."""
-    v = jsontext.parse(F.col("json_payload"))
     exploded = payloads.select(
         "unique_number", "batch_id", "insert_ts",
-        F.posexplode(jsontext.as_array(v)).alias("position", "e"),
+        F.posexplode(jsontext.elements(F.col("json_payload"))).alias("position", "e"),
     )
     return exploded.select(
         "unique_number",
@@ -123,9 +122,10 @@ def new_rows(flat: DataFrame, history: DataFrame) -> DataFrame:
     fresh = landed.join(stored, on=["user_id", "post_id"], how="left_anti")
     # The highest new post id per user comes from an aggregate, not a per-user window.
     top = fresh.groupBy("user_id").agg(F.max("post_id").alias("_top"))
-    return salted_join(fresh, top, ["user_id"]).select(
-        "user_id", "post_id", "post_message", "unique_number",
-        F.when(F.col("post_id") == F.col("_top"), F.lit("Y")).otherwise(F.lit("N")).alias("current_flag"),
+    # It joins on user and post, so a user with very many posts is no bottleneck.
+    top = top.select("user_id", F.col("_top").alias("post_id"), F.lit("Y").alias("_flag"))
+    return fresh.join(top, ["user_id", "post_id"], "left").select(
+        "user_id", "post_id", "post_message", "unique_number", F.coalesce("_flag", F.lit("N")).alias("current_flag"),
     )
 
 
@@ -220,9 +220,10 @@ def apply_runs(history: DataFrame, payloads: DataFrame, open_end: dt.date = POST
     )
 
     # Chain of new rows per (user, run) by numeric post id.
-    w_new = Window.partitionBy("user_id", "batch_id", "_kind").orderBy("post_id")
-    appended = appended.withColumn(
-        "_next_new_vd", F.lead("vendor_date", 1).over(w_new)
+    # Ranges of post ids split the chain of a user with very many new posts.
+    chain = {"_user": F.col("user_id"), "_run": F.col("batch_id"), "_of": F.col("_kind")}
+    appended = lead_in_chain(
+        appended, chain, {"_range": F.floor(F.col("post_id") / 1000)}, ["post_id"], F.col("vendor_date"), "_next_new_vd"
     ).join(affected.select("user_id", "batch_id", "_next_run_ts"), on=["user_id", "batch_id"])
     chained_n = (F.col("_kind") == "new") & F.col("_next_new_vd").isNotNull()
     retired_later = F.col("_next_run_ts").isNotNull()
@@ -300,7 +301,8 @@ def lookup(history: DataFrame, user_id: str | None = None, extract_type: str | N
         out = out.where(F.col("user_id").try_cast("bigint") == F.lit(uid))
     if extract_type is not None and str(extract_type).lower() == "latest":
         out = out.where(F.col("current_flag") == "Y")
-    return out.select("user_id", "post_id", "post_message", "current_flag").orderBy(F.col("current_flag").desc())
+    return out.select("user_id", "post_id", "post_message", "current_flag").orderBy(
+        F.col("current_flag").desc(), "user_id", "post_id")
 
 
 def export_records(history: DataFrame) -> DataFrame:

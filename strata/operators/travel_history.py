@@ -32,7 +32,6 @@ from strata.functions.history import (
     TRAVEL_VERSION_ORDER,
 )
 from strata.operators.sequence import lead_in_chain
-from strata.operators.skew import salted_join
 
 # Stand-in for a NULL travel date inside a segment key; NULL dates sort first through _s_td_set.
 _NULL_DATE_FILL = dt.date(2000, 1, 1)
@@ -57,9 +56,9 @@ def first_load_dates(raw: DataFrame) -> DataFrame:
 def batch_key_split(raw: DataFrame, history: DataFrame) -> DataFrame:
     """Raw rows labelled ``known`` (person already in history) or ``new``."""
     known = history.where(F.col("person_id").isNotNull()).select("person_id").distinct().withColumn("_known", F.lit(True))
-    # A person holding a large share of the raw rows is spread over many tasks.
+    # Adaptive execution splits the rows of a person who holds a large share of them.
     return (
-        salted_join(raw, known, ["person_id"], how="left")
+        raw.join(known, "person_id", "left")
         .withColumn("kind", F.when(F.col("_known"), F.lit("known")).otherwise(F.lit("new")))
         .select(*raw.columns, "kind")
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,14 +27,17 @@ def terms_of(text: bytes | None) -> np.ndarray:
 class Shard:
     """An inverted index over some documents, shortest first, so that the documents of a block score alike."""
 
-    def __init__(self, ids: np.ndarray, texts: list[bytes | None], mean_length: float):
-        words = [terms_of(text) for text in texts]
-        lengths = np.array([len(w) for w in words])
+    def __init__(self, ids: np.ndarray, texts: Iterable[bytes | None], mean_length: float):
+        lengths, found = np.zeros(len(ids), np.int64), []
+        for i, text in enumerate(texts):
+            words = terms_of(text)
+            lengths[i] = len(words)
+            terms, counts = np.unique(words, return_counts=True)
+            found.append((terms, counts.astype(np.uint32)))
         order = np.argsort(lengths, kind="stable")
-        found = [np.unique(words[i], return_counts=True) for i in order]
-        sizes = [len(t) for t, _ in found]
-        terms, counts = (np.concatenate(x) for x in zip(*found))
-        docs = np.repeat(np.arange(len(order), dtype=np.int32), sizes)
+        docs = np.repeat(np.arange(len(order), dtype=np.int32), [len(found[i][0]) for i in order])
+        terms, counts = (np.concatenate([found[i][part] for i in order]) for part in (0, 1))
+        del found
         norm = K1 * (1 - B + B * lengths[order] / mean_length)
         by_term = np.argsort(terms, kind="stable")
         terms, self.docs = terms[by_term], docs[by_term]
@@ -132,7 +137,7 @@ def search(queries: DataFrame, docs: DataFrame, k: int = 10, id_col: str = "doc_
     def answer(table, asked):
         out = []
         if len(table) and len(asked):
-            shard = Shard(table["id"].to_numpy(), table["text"].to_pylist(), total / n_docs)
+            shard = Shard(table["id"].to_numpy(), (text.as_py() for text in table["text"]), total / n_docs)
             for chunk in asked.to_batches():
                 terms = chunk["terms"]
                 ends, pairs = np.cumsum(pc.list_value_length(terms).to_numpy()), terms.flatten()

@@ -25,9 +25,10 @@ TEMPLATES = {
            "Public License as published by the Free Software Foundation",
 }
 SHINGLE = 5
-#: Bands of one minimum each. Where a template is contained whole, its nearest window is at least 60 % similar,
-#: so all bands miss it once in 9,500 cases; templates of one or two shingles are always found.
-BANDS = 10
+#: Bands of one minimum each. Where a template is contained, its nearest window is at least 60 % similar, so all
+#: bands miss it once in 1,500 cases. Templates of fewer than eight shingles are looked for at every place, where
+#: their window is the same set, so one band finds them always.
+BANDS = 8
 SEEDS = [random.Random(29).getrandbits(63) for _ in range(BANDS)]
 
 
@@ -54,7 +55,7 @@ def minima(values: Column, width: int, step: int) -> Column:
             F.sequence(F.lit(1), F.greatest(F.size(v) - (width // step - 1), F.lit(1))),
             lambda i: F.array_min(F.slice(v, i, width // step)).bitwiseXOR(F.lit(seed))))
 
-    return F.flatten(F.array(*[band(seed) for seed in (SEEDS if width > 1 else SEEDS[:1])]))
+    return F.flatten(F.array(*[band(seed) for seed in (SEEDS if width > 4 else SEEDS[:1])]))
 
 
 def window_of(size: int) -> tuple[int, int]:

@@ -31,8 +31,8 @@ def window_hashes(texts: list[bytes | None], width: int) -> tuple[np.ndarray, np
     values = np.concatenate([np.zeros(0, np.uint64), *hashed])
     if len(values) < width:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), counts
-    powers = np.cumprod(np.full(len(values), BASE, np.uint64))
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(values * powers)])
+    values *= np.cumprod(np.full(len(values), BASE, np.uint64))
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(values)])
     unpowers = np.cumprod(np.full(len(values) - width + 1, UNBASE, np.uint64))
     rolled = mixed((sums[width:] - sums[:-width]) * unpowers)
     text_of = np.repeat(np.arange(len(texts)), counts)
@@ -75,7 +75,7 @@ def cut_words(text: bytes, covered: np.ndarray) -> tuple[bytes, list[dict]]:
 
 
 def remove_repeats(docs: DataFrame, width: int = 20, id_col: str = "doc_id", text_col: str = "text",
-                   part_bytes: int = 16_000_000) -> DataFrame:
+                   part_bytes: int = 8_000_000) -> DataFrame:
     """Remove every word covered by a window of ``width`` words that also starts earlier in the corpus.
 
     Earlier means in a document with a smaller id, or further ahead in the same document. Windows

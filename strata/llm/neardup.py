@@ -19,8 +19,8 @@ MANTISSA_BITS = 10
 LEAST_ESTIMATE = 0.70
 #: Members of a band's bucket that are compared with one another in one go.
 CHUNK = 1000
-#: Ids of a join side that may be sent to all executors (16 MB); with more, both sides are shuffled.
-MOST_BROADCAST_IDS = 1_000_000
+#: Rows of a join side that may be sent to all executors (about 50 MB); with more, both sides are shuffled.
+MOST_BROADCAST_ROWS = 1_000_000
 
 _random = np.random.default_rng(11)
 PROBES = _random.integers(0, REGISTERS, (256, REGISTERS))
@@ -119,16 +119,28 @@ def nearest_earlier(table):
     return pairs_table(pairs)
 
 
-def between_components(table):
-    """In each bucket, all pairs of different components that may be similar enough."""
-    pairs, component = [], table.sort_by([(c, "ascending") for c in ("key", "low", "high")])["component"].to_numpy()
-    for at, ids, sketches in each_bucket(table, ["key", "low", "high"]):
-        own = component[at]
-        values, counts = np.unique(own, return_counts=True)
-        for i in np.flatnonzero(own != values[counts.argmax()]):
-            found = ids[(own != own[i]) & (similarity(sketches[i], sketches) >= LEAST_ESTIMATE)]
-            pairs.append((found, np.full(len(found), ids[i])))
-    return pairs_table(pairs)
+def between_components(every: bool):
+    """Finds, in each bucket, pairs of different components that may be similar enough.
+
+    Either ``every`` such pair, or for each document outside the bucket's largest component only the
+    most similar partner.
+    """
+    def find(table):
+        pairs, component = [], table.sort_by([(c, "ascending") for c in ("key", "low", "high")])["component"].to_numpy()
+        for at, ids, sketches in each_bucket(table, ["key", "low", "high"]):
+            own = component[at]
+            values, counts = np.unique(own, return_counts=True)
+            largest = own == values[counts.argmax()]
+            for i in np.flatnonzero(~largest):
+                estimate = np.where(own != own[i], similarity(sketches[i], sketches), 0)
+                if every:
+                    found = np.flatnonzero((estimate >= LEAST_ESTIMATE) & (largest | (np.arange(len(ids)) < i)))
+                else:
+                    found = np.flatnonzero(estimate == max(LEAST_ESTIMATE, estimate.max()))[:1]
+                pairs.append((ids[found], np.full(len(found), ids[i])))
+        return pairs_table(pairs)
+
+    return find
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
@@ -137,14 +149,15 @@ def confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) ->
     Pairs are dealt by ``b`` in groups of up to about 500, so one text is sent with many partners and
     a document with very many partners is spread over tasks.
     """
-    pairs = stored(pairs.distinct(), "pairs")
+    once = pairs.groupBy(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")).agg(F.min("b").alias("b"))
+    pairs = stored(once.select(F.when(F.col("b") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("a"), "b"), "pairs")
     chunks = pairs.groupBy("b").agg(F.ceil(F.count("*") / 500).alias("chunks"))
     total = pairs.count()
-    dealt = pairs.join(chunks, "b").withColumn("chunk", F.pmod(F.xxhash64("a"), F.col("chunks")))
-    dealt = dealt.select("a", "b", F.pmod(F.xxhash64("b", "chunk"), F.lit(max(1, total // 1000))).alias("part"))
-    roles = stored(dealt.select("a", "b", "part", F.col("a").alias("id")).union(
-        dealt.groupBy("part", "b").count().select(F.lit(None).cast("long"), "b", "part", "b")), "roles")
-    texts = docs.join(F.broadcast(roles) if 2 * total <= MOST_BROADCAST_IDS else roles, "id")
+    chunk = F.pmod(F.xxhash64("a"), F.col("chunks"))
+    dealt = stored(pairs.join(chunks, "b").select("a", "b", F.pmod(F.xxhash64("b", chunk), F.lit(max(1, total // 1000))).alias("part")), "dealt")
+    roles = dealt.select("a", "b", "part", F.col("a").alias("id")).union(
+        dealt.select("part", "b").distinct().select(F.lit(None).cast("long"), "b", "part", "b"))
+    texts = docs.join(F.broadcast(roles) if 2 * total <= MOST_BROADCAST_ROWS else roles, "id")
 
     def compare(table):
         anchors, found = {}, []
@@ -170,9 +183,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
     1. Documents with the same shingle set form a class; only its smallest id goes on.
     2. Classes that agree in a whole band of registers meet in a bucket. Each is paired with the
        most similar one before it, by the collision-corrected estimate, and full sets confirm that.
-    3. In buckets that still hold several components, every pair between components whose estimate
-       comes near the threshold is confirmed on full sets as well. So no link between components
-       that share a band is lost, and large groups of copies never turn into all their pairs.
+    3. In buckets that still hold several components, each document outside the largest one is tried
+       with its most similar partner elsewhere. Then every pair that is left between components and
+       comes near the threshold is confirmed on full sets. So no link between components that share
+       a band is lost, and large groups of copies never turn into all their pairs.
 
     Returns a row a document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable
     over links) and ``kept`` (whether that is the document itself). Null or empty texts and null ids
@@ -196,20 +210,22 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
             .applyInArrow(lambda t: nearest_earlier(t), "a long, b long"))
     links = stored(confirmed(near, docs, shingle, percent), "links")
 
-    labelled = shared.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed_up = (labelled.groupBy("key").agg(F.min("component").alias("m"), F.max("component").alias("n"))
-                .where("m <> n").select("key"))
-    own = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / CHUNK))
-    cells = (labelled.join(mixed_up, "key")
-             .select("key", "id", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), F.ceil(F.col("size") / CHUNK) - 1)).alias("other"))
-             .select("key", "id", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
-    cell = F.pmod(F.xxhash64("key", "low", "high"), F.lit(parts))
-    rest = (cells.join(with_sketch, "id").groupBy(cell.alias("part"))
-            .applyInArrow(lambda t: between_components(t), "a long, b long"))
-    more = stored(confirmed(rest, docs, shingle, percent), "links")
+    for every in (False, True):
+        labelled = shared.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+        mixed_up = (labelled.groupBy("key").agg(F.min("component").alias("m"), F.max("component").alias("n"))
+                    .where("m <> n").select("key"))
+        chunks = F.ceil(F.col("size") / CHUNK)
+        cells = (labelled.join(mixed_up, "key")
+                 .select("key", "id", "component", F.pmod(F.xxhash64("id"), chunks).alias("own"),
+                         F.explode(F.sequence(F.lit(0), chunks - 1)).alias("other"))
+                 .select("key", "id", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+        cell = F.pmod(F.xxhash64("key", "low", "high"), F.lit(parts))
+        found = (cells.join(with_sketch, "id").groupBy(cell.alias("part"))
+                 .applyInArrow(between_components(every), "a long, b long"))
+        links = stored(links.union(confirmed(found, docs, shingle, percent)), "links")
 
     members = real.join(classes.select("same", F.col("id").alias("b")), "same").select(F.col("id").alias("a"), "b")
-    found = components(links.union(more).union(members))
+    found = components(links.union(members))
     out = sketches.select("id", "n").join(found, "id", "left")
     component = F.coalesce("component", "id")
     return out.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), component.alias("component_id"),

@@ -105,7 +105,8 @@ def each_bucket(table, by):
 
 def pairs_table(pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
     a, b = (np.concatenate([np.zeros(0, np.int64), *side]) for side in (zip(*pairs) if pairs else ((), ())))
-    return pa.table({"a": a, "b": b})
+    once = np.unique(np.stack([a, b], 1), axis=0) if len(a) else np.zeros((0, 2), np.int64)
+    return pa.table({"a": once[:, 0].copy(), "b": once[:, 1].copy()})
 
 
 def nearest_earlier(table):

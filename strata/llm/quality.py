@@ -23,6 +23,8 @@ RULES = {
     "repeated_lines": "n_dup_lines / n_lines",
     "long_words": "word_chars / (n_words * 50)",
 }
+#: Labels that documents are counted by.
+KINDS = ["bad", "unlabelled", "good quarter", "good"]
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_marks", "n_capitals"]
 MARK = np.isin(np.arange(256), [b for b in range(33, 127) if not chr(b).isalnum()])
 CAPITAL = np.isin(np.arange(256), np.arange(ord("A"), ord("Z") + 1))
@@ -96,22 +98,66 @@ def safe_cutoff(good: np.ndarray, bad: np.ndarray, risk: float, error: float) ->
     return chosen
 
 
+def lenient_to_strict(bad: np.ndarray, others: np.ndarray) -> list[tuple[str, int]]:
+    """Cutoffs of all rules in the order to tighten them: first those that catch most ``bad`` documents for each other one.
+
+    Both tables hold the number of documents by rule and step.
+    """
+    order = []
+    for rule, b, o in zip(RULES, bad, others):
+        over_bad, over_others = (np.append(np.cumsum(x[::-1])[::-1], 0)[1:] / max(1, x.sum()) for x in (b, o))
+        step = STEPS
+        while over_bad[step] < over_bad[0]:
+            worth = (over_bad[:step] - over_bad[step]) / (over_others[:step] - over_others[step] + 1 / max(1, o.sum()))
+            step = int(np.flatnonzero(worth == worth.max())[-1])
+            order.append((-worth.max(), rule, step))
+    return [(rule, step) for _, rule, step in sorted(order, key=lambda x: x[0])]
+
+
 def cutoffs(measured: DataFrame, labels: DataFrame, risk: float, error: float) -> dict[str | None, dict[str, int]]:
-    """Proven cutoffs by stratum and rule; ``risk`` and ``error`` are shared out over rules and strata.
+    """Proven cutoffs by stratum and rule; ``error`` is shared out over the strata.
+
+    Each stratum has one sequence of combined cutoffs, where a document fails if any rule fails, so
+    the whole ``risk`` goes to one test. The sequence must not depend on the good documents that test
+    it: it is laid by the bad and the unlabelled ones. Where the unlabelled are fewer than a quarter
+    of the good ones, such a quarter helps to lay it and is left out of the test.
 
-    Spark counts all labelled documents by stratum, rule and step; only those counts come back.
+    Spark counts documents by stratum, label and step; only those counts come back.
     """
     known = labels.select("doc_id", "quality").where("doc_id is not null and quality is not null").distinct()
-    steps = F.explode(F.array(*[F.struct(F.lit(rule).alias("rule"), step_of(rule).alias("step")) for rule in RULES]))
-    counted = (measured.join(known, "doc_id").select("stratum", "quality", steps.alias("s")).groupBy("stratum", "quality", "s.rule", "s.step")
-               .count().collect())
+    kind = (F.when(F.col("quality").isNull(), KINDS.index("unlabelled")).when(F.col("quality") <= 0, KINDS.index("bad"))
+            .when(F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0, KINDS.index("good quarter")).otherwise(KINDS.index("good")))
+    rows = measured.join(known, "doc_id", "left").select("stratum", kind.alias("kind"), F.array(*map(step_of, RULES)).alias("steps"))
     tables: dict = {}
-    for row in counted:
-        table = tables.setdefault(row["stratum"], {}).setdefault(row["rule"], np.zeros((2, STEPS + 1), np.int64))
-        table[int(row["quality"] > 0), row["step"]] += row["count"]
-    share = error / len(RULES) / max(1, len(tables))
-    found = {s: {rule: safe_cutoff(t[1], t[0], risk / len(RULES), share) for rule, t in rules.items()} for s, rules in tables.items()}
-    return {s: {rule: c for rule, c in rules.items() if c is not None} for s, rules in found.items()}
+    for row in rows.select("stratum", "kind", F.posexplode("steps").alias("rule", "step")).groupBy("stratum", "kind", "rule", "step").count().collect():
+        tables.setdefault(row["stratum"], np.zeros((len(KINDS), len(RULES), STEPS + 1), np.int64))[row["kind"], row["rule"], row["step"]] += row["count"]
+
+    orders, tested = {}, {}
+    for stratum, (bad, unlabelled, quarter, good) in tables.items():
+        if (quarter + good).any():
+            few = 4 * unlabelled[0].sum() < (quarter + good)[0].sum()
+            orders[stratum] = lenient_to_strict(bad, unlabelled + quarter if few else unlabelled)
+            tested[stratum] = [KINDS.index("good")] if few else [KINDS.index("good"), KINDS.index("good quarter")]
+    places = rows.sparkSession.createDataFrame([(s, places_of(order)) for s, order in orders.items()], "of string, places array<array<int>>")
+    place = F.array_max(F.transform("steps", lambda step, i: F.col("places")[i][step]))
+    counted = {s: np.zeros((len(KINDS), len(order) + 1), np.int64) for s, order in orders.items()}
+    for row in (rows.join(F.broadcast(places), F.col("stratum").eqNullSafe(F.col("of"))).groupBy("stratum", "kind", place.alias("place"))
+                .count().collect()):
+        counted[row["stratum"]][row["kind"], row["place"]] += row["count"]
+
+    found = {}
+    for stratum, table in counted.items():
+        cutoff = safe_cutoff(table[tested[stratum]].sum(0), table[KINDS.index("bad")], risk, error / len(counted))
+        found[stratum] = {} if cutoff is None else dict(orders[stratum][:len(orders[stratum]) - cutoff])
+    return found
+
+
+def places_of(order: list[tuple[str, int]]) -> list[list[int]]:
+    """By rule and step: how many cutoffs of ``order`` are left when a document first fails, itself included; 0 if it never does."""
+    places = np.zeros((len(RULES), STEPS + 1), np.int64)
+    for left, (rule, step) in enumerate(reversed(order), 1):
+        places[list(RULES).index(rule), step + 1:] = left
+    return places.tolist()
 
 
 def step_of(rule: str):
@@ -124,9 +170,10 @@ def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """Which documents pass the base rules and the rules learned from ``labels`` (``doc_id``, ``quality`` 1 or 0).
 
     Base rules: at least 10 words, and at most 20 % of the words in repeated five-word windows. The
-    learned cutoffs, one a rule and stratum, reject at most a share ``risk`` of a stratum's good
-    documents; all these promises hold together with a probability of ``1 - error`` or more. A
-    stratum with too few labels to prove a cutoff has none, and its documents pass the rule.
+    learned cutoffs, one a rule and stratum, together reject at most a share ``risk`` of a stratum's
+    good documents; the promises for all strata hold together with a probability of ``1 - error`` or
+    more. That takes about 220 good labels in each of four strata, or 290 if nearly all documents are
+    labelled; a stratum with too few has no cutoffs, and only the base rules judge it.
 
     Returns ``doc_id``, the COUNTS, ``base_failed``, ``failed`` (names of the learned rules it fails)
     and ``kept``. Null texts count as empty; null strata are one stratum; repeated rows are judged alike.

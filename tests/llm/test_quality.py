@@ -45,6 +45,32 @@ def test_odd_texts_and_learned_rules(spark, docs_of):
     assert all(r.kept for r in quality.judge(docs.where("doc_id >= 0"), labels.limit(0)).collect())
 
 
+def test_a_few_hundred_labels_are_enough(spark, docs_of):
+    # Made-up texts in two made-up languages; every tenth text is bad by its symbols or its capitals.
+    plain, junk = "one two three four five six seven eight nine ten w%04d", ["a## b## c## d## e## f## g## h## i## j## k%04d", "AB CD EF GH IJ KL MN OP QR ST %04d"]
+    docs = docs_of([(i, (junk[i // 10 % 2] if i % 10 == 0 else plain) % i) for i in range(1200)]).selectExpr("doc_id", "text", "string(doc_id % 3 = 0) as lang")
+    for labelled in (range(0, 1200), [i for i in range(1200) if i % 3 or i < 900]):
+        labels = spark.createDataFrame([(i, int(i % 10 > 0)) for i in labelled], "doc_id long, quality int")
+        assert all(r.kept == (r.doc_id % 10 > 0) for r in quality.judge(docs, labels).collect())
+
+
+def test_combined_cutoffs_keep_their_promise():
+    # Made-up counts: the sequence is laid by bad and unlabelled documents and tested on good ones.
+    rng, broken, found = np.random.default_rng(3), 0, 0
+    draw = lambda n, scale: np.minimum(rng.exponential(scale, (n, len(quality.RULES))).astype(int), quality.STEPS)
+    tally = lambda steps: np.array([np.bincount(x, minlength=quality.STEPS + 1) for x in steps.T])
+    fresh = draw(100_000, 5)
+    for _ in range(200):
+        good, bad = draw(400, 5), draw(60, 40)
+        order = quality.lenient_to_strict(tally(bad), tally(np.concatenate([draw(600, 5), draw(90, 40)])))
+        places = np.array(quality.places_of(order))
+        at = [np.bincount(places[np.arange(len(quality.RULES)), x].max(1), minlength=len(order) + 1) for x in (good, bad)]
+        cutoff = quality.safe_cutoff(*at, 0.02, 0.05)
+        found += cutoff is not None
+        broken += cutoff is not None and (places[np.arange(len(quality.RULES)), fresh].max(1) > cutoff).mean() > 0.02
+    assert found > 150 and broken <= 18
+
+
 def test_cutoffs_keep_their_promise():
     rng, broken = np.random.default_rng(2), 0
     for _ in range(300):

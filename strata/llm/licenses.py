@@ -29,7 +29,8 @@ SHINGLE = 5
 #: bands miss it once in 1,500 cases. Templates of fewer than eight shingles are looked for at every place, where
 #: their window is the same set, so one band finds them always.
 BANDS = 8
-SEEDS = [random.Random(29).getrandbits(63) for _ in range(BANDS)]
+_random = random.Random(29)
+SEEDS = [_random.getrandbits(63) for _ in range(BANDS)]
 
 
 def shingles(text: Column) -> Column:
@@ -68,10 +69,11 @@ def scan(docs: DataFrame, templates: dict[str, str] | None = None, id_col: str =
          contained: float = 0.8) -> DataFrame:
     """Documents that contain a licence template, by at least ``contained`` of its five-word shingles.
 
-    Overlapping windows of each document, as wide as the templates they look for, are reduced to
-    MinHash choices, and a document whose choices meet those of a template's windows is compared
-    with it in full. ``templates`` maps names to texts of five words or more; they are part of the
-    plan, so they should number in the hundreds at most. Nothing is shuffled.
+    Documents that share no shingle with any template can't contain one and are passed over. In the
+    others, overlapping windows as wide as the templates they look for are reduced to MinHash
+    choices, and a document whose choices meet those of a template's windows is compared with it in
+    full. ``templates`` maps names to texts of five words or more; they are part of the plan, so they
+    should number in the hundreds at most. Nothing is shuffled.
 
     Returns a row for each match: ``doc_id``, ``license``, ``containment`` and ``first_word`` (place of
     the first matching shingle, from 1). Null, empty and short texts match nothing; repeated rows
@@ -104,7 +106,9 @@ def scan(docs: DataFrame, templates: dict[str, str] | None = None, id_col: str =
             checks.append(F.when(near, match))
         return F.array_compact(F.array(*checks))
 
-    matches = bound(shingles(F.col("text")), lambda found: bound(retrieved(found), lambda choices: verified(found, choices)))
+    every = F.array(*map(F.lit, sorted({x for row in known for x in row["own"]})))
+    matches = bound(shingles(F.col("text")), lambda found: F.when(
+        F.arrays_overlap(found, every), bound(retrieved(found), lambda choices: verified(found, choices))))
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     return texts.select("doc_id", F.explode(matches).alias("match")).select("doc_id", "match.*")
 

@@ -27,6 +27,21 @@ def test_odd_texts(docs_of):
     assert licenses.scan(docs.limit(0)).count() == 0
 
 
+def test_partly_contained_templates(docs_of):
+    # Made-up texts: long templates whole, cut at either end or with one word changed, at many places.
+    assert len(set(licenses.SEEDS)) == licenses.BANDS
+    rows = []
+    for name in ("BSD", "Apache-2.0", "GPL", "MIT"):
+        words = licenses.TEMPLATES[name].split()
+        parts = [words, words[2:], words[:-2], words[1:-1], words[:9] + ["changed"] + words[10:], words[:-4] + ["changed"] + words[-3:]]
+        for place in range(40):
+            for part in parts:
+                n = len(rows)
+                rows.append((n, " ".join([f"a{n}x{i}" for i in range(place)] + part + [f"b{n}x{i}" for i in range(50)])))
+    got = sorted(((r.doc_id, r.license) for r in licenses.scan(docs_of(rows)).collect()), key=str)
+    assert got == expected(rows) and len(got) > 500
+
+
 def test_whole_table(spark, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     rows = [tuple(r) for r in docs.select("doc_id", "text").collect()]

@@ -29,7 +29,7 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cuts runs of three or more lines that occurred earlier; documents with nothing left go."""
+    """Cuts runs of lines that occurred earlier, of three lines or eight words at least; documents with nothing left go."""
     cut = linedup.remove_repeated_lines(docs)
     return with_text(docs, cut.where((F.col("lines_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")))
 

@@ -9,8 +9,9 @@ from strata.llm.arrays import bound
 from strata.llm.storage import stored
 
 
-def remove_repeated_lines(docs: DataFrame, run: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Remove every run of ``run`` or more lines that also starts earlier in the corpus.
+def remove_repeated_lines(docs: DataFrame, run: int = 3, words: int = 8, id_col: str = "doc_id",
+                          text_col: str = "text") -> DataFrame:
+    """Remove every run of lines that also starts earlier in the corpus, if it has ``run`` lines or ``words`` words.
 
     Lines are compared as they are; blank lines don't count and always stay. Earlier means in a
     document with a smaller id, or further ahead in the same one, judged on the input.
@@ -20,42 +21,44 @@ def remove_repeated_lines(docs: DataFrame, run: int = 3, id_col: str = "doc_id",
     others, all windows of ``run`` lines that hold the fingerprint are matched by position, which
     extends a match line by line in both directions for as long as the texts agree. The first
     window of each kind stays. Counts and first positions are summed up before the shuffle, so a
-    line that a third of all documents share is a row a task.
+    line that a third of all documents share is a row a task. Shorter runs with enough words are
+    their own fingerprint.
 
     Returns the columns of ``docs`` with the shortened text and ``lines_removed`` (a column of that
     name is replaced). Null texts stay null. Rows equal in id and text count as one document and are
-    cut alike; null ids come first. Texts with fewer than ``run`` lines are never changed.
+    cut alike; null ids come first.
     """
     others = [c for c in docs.columns if c not in (text_col, "lines_removed")]
     rows = docs.select(F.struct(*others).alias("row"), F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
                        .alias("doc"), F.col(text_col).alias("text"))
     lines = F.split("text", "\n")
     solid = F.filter(lines, lambda x: F.trim(x) != "")
-    hashed = rows.select("doc", F.transform(solid, lambda x: F.xxhash64(x)).alias("lines")).where(F.size("lines") >= run)
-    windows = bound(F.col("lines"), lambda v: F.transform(
-        F.sequence(F.lit(1), F.size(v) - (run - 1)), lambda i: bound(F.slice(v, i, run), lambda part: window(part, i))))
+    hashed = rows.select("doc", F.transform(solid, lambda x: F.struct(
+        F.xxhash64(x).alias("hash"), F.regexp_count(x, F.lit(r"\S+")).alias("words"))).alias("lines")).where(F.size("lines") > 0)
+    windows = bound(F.col("lines.hash"), lambda v: F.flatten(F.array_compact(F.array(
+        *[windows_of(v, F.col("lines.words"), width, 0 if width == run else words) for width in range(1, run + 1)]))))
     prints = stored(hashed.select("doc", windows.alias("windows")), "line-windows")
 
-    chosen = F.filter("windows", lambda w, i: (i == 0) | (w.at != F.try_element_at("windows", i).at))
-    repeated = (prints.select(F.explode(F.transform(chosen, lambda w: w.smallest)).alias("smallest"))
+    chosen = F.filter("windows", lambda w, i: (i == 0) | w.at.isNull() | ~w.at.eqNullSafe(F.try_element_at("windows", i).at))
+    repeated = (prints.select(F.explode(F.transform(chosen, lambda w: F.coalesce(w.smallest, w.content))).alias("smallest"))
                 .groupBy("smallest").count().where("count > 1").select("smallest"))
     placed = (prints.select("doc", F.explode("windows").alias("w")).select("doc", "w.*")
-              .join(repeated, "smallest").select("doc", "start", "content"))
+              .withColumn("smallest", F.coalesce("smallest", "content")).join(repeated, "smallest").select("doc", "start", "width", "content"))
     first = placed.groupBy("content").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = (placed.join(first, "content").where(~F.struct("doc", "start").eqNullSafe(F.col("first")))
-             .groupBy(F.xxhash64("doc").alias("key")).agg(F.collect_set("start").alias("starts")))
+             .groupBy(F.xxhash64("doc").alias("key")).agg(F.collect_set(F.struct("start", "width")).alias("runs")))
 
     cut = rows.withColumn("key", F.xxhash64("doc")).join(later, "key", "left").withColumn("cut", F.when(
-        F.col("starts").isNotNull(), bound(F.split("text", "\n"), lambda lines: without_runs(lines, F.col("starts"), run))))
-    text = F.when(F.col("starts").isNull(), F.col("text")).otherwise(F.col("cut.text"))
+        F.col("runs").isNotNull(), bound(F.split("text", "\n"), lambda lines: without_runs(lines, F.col("runs")))))
+    text = F.when(F.col("runs").isNull(), F.col("text")).otherwise(F.col("cut.text"))
     return cut.select(*[text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns if c != "lines_removed"],
                       F.coalesce("cut.removed", F.lit(0)).alias("lines_removed"))
 
 
-def without_runs(lines, starts, run):
+def without_runs(lines, runs):
     """``lines`` joined without the runs that start at the given lines (blank ones not counted), and how many went."""
     solid = F.array_compact(F.transform(lines, lambda x, i: F.when(F.trim(x) != "", i + 1)))
-    gone = bound(solid, lambda places: F.array_distinct(F.flatten(F.transform(starts, lambda s: F.slice(places, s, run)))))
+    gone = bound(solid, lambda places: F.array_distinct(F.flatten(F.transform(runs, lambda r: F.slice(places, r.start, r.width)))))
 
     def join(gone):
         kept = F.array_except(F.sequence(F.lit(1), F.size(lines)), gone)
@@ -65,8 +68,19 @@ def without_runs(lines, starts, run):
     return bound(gone, join)
 
 
-def window(lines, start):
-    """A window of line hashes: where it starts, its smallest hash and that line's place, and a hash of the whole."""
-    smallest = F.array_min(lines)
-    return F.struct(start.alias("start"), smallest.alias("smallest"),
+def windows_of(lines, counts, width, words):
+    """All windows of ``width`` line hashes that hold at least ``words`` words, by the ``counts`` of the lines; null for shorter texts."""
+    starts = F.sequence(F.lit(1), F.size(lines) - (width - 1))
+    if words:
+        starts = F.filter(starts, lambda i: sum((counts[i + k] for k in range(width - 1)), counts[i - 1]) >= words)
+    return F.when(F.size(lines) >= width, F.transform(starts, lambda i: bound(F.slice(lines, i, width), lambda part: window(part, i, width, words > 0))))
+
+
+def window(lines, start, width, whole):
+    """A window of line hashes: its place, its smallest hash with that line's place, and a hash of the whole.
+
+    With ``whole`` there is no smallest hash, since the hash of the whole is the fingerprint.
+    """
+    smallest = F.lit(None).cast("long") if whole else F.array_min(lines)
+    return F.struct(start.alias("start"), F.lit(width).alias("width"), smallest.alias("smallest"),
                     (start + F.array_position(lines, smallest)).alias("at"), F.xxhash64(lines).alias("content"))

@@ -1,5 +1,7 @@
 """Removal of repeated runs of lines against a plain scan in document order."""
 
+import re
+
 import pytest
 
 from strata.llm.linedup import remove_repeated_lines
@@ -11,10 +13,13 @@ def expected(rows, run):
         lines = (text or "").split("\n")
         solid = [i for i, x in enumerate(lines) if x.strip(" ")]
         gone = set()
-        for s in range(len(solid) - run + 1):
-            window = tuple(lines[i] for i in solid[s:s + run])
-            if seen.setdefault(window, (doc_id, s)) != (doc_id, s):
-                gone.update(solid[s:s + run])
+        for width in range(1, run + 1):
+            for s in range(len(solid) - width + 1):
+                window = tuple(lines[i] for i in solid[s:s + width])
+                if width < run and sum(len(re.findall(r"\S+", x, re.ASCII)) for x in window) < 8:
+                    continue
+                if seen.setdefault(window, (doc_id, s)) != (doc_id, s):
+                    gone.update(solid[s:s + width])
         out.append((doc_id, None if text is None else "\n".join(x for i, x in enumerate(lines) if i not in gone), len(gone)))
     return sorted(out, key=str)
 
@@ -35,6 +40,15 @@ def test_odd_texts(docs_of):
     assert remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_short_runs_with_many_words(docs_of):
+    long, half, other = ("w " * 8).strip(), "v " * 5, "u " * 4
+    rows = [(1, long), (2, long), (3, f"head\n{long}\nend"), (4, f"{half}\n{other}"), (5, f"x\n\n{half}\n\n{other}\ny"), (6, half), (7, long[2:]),
+            (8, long[2:]), (9, f"{long}\n{long}"), (10, f"head\n{long}")]
+    got = found(remove_repeated_lines(docs_of(rows)))
+    assert got == expected(rows, 3)
+    assert {r[0]: r[2] for r in got} == {1: 0, 2: 1, 3: 1, 4: 0, 5: 2, 6: 0, 7: 0, 8: 0, 9: 2, 10: 2}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_whole_table(spark, data_root, folder):
     docs = spark.read.parquet(f"{data_root}/{folder}/documents.parquet")

@@ -17,12 +17,11 @@ def remove_repeated_lines(docs: DataFrame, run: int = 3, words: int = 8, id_col:
     document with a smaller id, or further ahead in the same one, judged on the input.
 
     Winnowing picks the smallest line hash of every ``run`` consecutive lines as a fingerprint, so two
-    equal runs always share one. Fingerprints that occur once in the corpus are dropped. Around the
-    others, all windows of ``run`` lines that hold the fingerprint are matched by position, which
-    extends a match line by line in both directions for as long as the texts agree. The first
-    window of each kind stays. Counts and first positions are summed up before the shuffle, so a
-    line that a third of all documents share is a row a task. Shorter runs with enough words are
-    their own fingerprint.
+    equal runs always share one. Windows whose fingerprint occurs once in the corpus are dropped; the
+    others are matched by a hash of their whole content, and the first window of each kind stays. A
+    longer run is cut as its overlapping windows. Shorter runs with enough words are their own
+    fingerprint. Counts and first positions are summed up before the shuffle, so a line that a third
+    of all documents share is a row a task.
 
     Returns the columns of ``docs`` with the shortened text and ``lines_removed`` (a column of that
     name is replaced). Null texts stay null. Rows equal in id and text count as one document and are

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import unicodedata
 from dataclasses import dataclass
 from functools import lru_cache
@@ -71,14 +72,17 @@ def letters_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndar
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", most_rows: int = 50_000) -> Model:
     """Letter statistics of each language, counted by Spark over about ``most_rows`` labelled texts at most.
 
-    With more rows, a hash of the text picks an even share of them. Rows without text or language
+    With more rows, each language has an equal part of that number; of a language with more, a hash of
+    the text picks an even share, and a rarer one keeps all its rows. Rows without text or language
     are left out. Each task sends one count a language and slot, so what reaches the driver is
     bounded by the number of languages.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
-    count = rows.count()
-    if count > most_rows:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(int(1_000_000 * most_rows / count)))
+    counts = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
+    if sum(counts.values()) > most_rows:
+        shares = [(lang, min(1_000_000, math.ceil(1_000_000 * most_rows / len(counts) / n))) for lang, n in counts.items()]
+        rows = (rows.join(F.broadcast(labelled.sparkSession.createDataFrame(shares, "lang string, share long")), "lang")
+                .where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share")).select("text", "lang"))
 
     def tally(batches):
         for part in (part for batch in batches for part in sliced(batch, 0, LETTER_BYTES)):

@@ -43,3 +43,10 @@ def test_best_path_matches_every_path():
         worth = lambda p: sum(part[i, s] for i, s in enumerate(p)) - 2.0 * sum(a != b for a, b in zip(p, p[1:]))
         assert tuple(got[at:at + n]) == max(product(range(3), repeat=n), key=worth)
         at += n
+
+
+def test_rare_language_stays_in_the_sample(spark):
+    # Made-up texts: one language has a thousand times the rows of the others.
+    rows = [(f"common words number {i}", "en") for i in range(3000)] + [(f"{w} seltene", w) for w in ("xa", "xb", "xc")]
+    model = language.fit(spark.createDataFrame(rows, "text string, lang string"), most_rows=100)
+    assert model.languages == ["en", "xa", "xb", "xc"]

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, language, licenses, linedup, neardup, packing, quality, repeats, search
+from strata.llm import alignment, bpe, divergence, language, licenses, linedup, neardup, packing, quality, repeats, search
 from strata.sources.dataset import read_table
 
 #: What lies between words: space, tab, newline, vertical tab, form feed, carriage return.
@@ -69,3 +69,15 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth document, the ten documents that its whole text finds by BM25."""
     docs = read_table(spark, data_dir, "documents")
     return search.search(docs.where("doc_id % 20 = 0"), docs)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words are from those of its language's other sources, and its most telling terms."""
+    return divergence.audit(read_table(spark, data_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a sentencepiece tokenizer's tokens line up in every document, with a digest of the groups."""
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    found = alignment.align(read_table(spark, data_dir, "documents"), groups=digest)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))

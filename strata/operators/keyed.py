@@ -31,7 +31,7 @@ def versioned(history: DataFrame | None, loads: DataFrame, key: str, load: str,
         fixed = history.where(~still_open)
         loads = loads.unionByName(history.where(still_open).drop(end))
     chain = {"_key": F.coalesce(F.col(key).cast("string"), F.lit("")), "_alone": F.when(F.col(key).isNull(), F.col(load)).otherwise(-1)}
-    dated = lead_in_chain(loads, chain, {"_load": F.col(load)}, order, F.to_date(load_ts), end)
+    dated = lead_in_chain(loads, chain, [F.col(c).asc_nulls_first() for c in (load, *order)], F.to_date(load_ts), end)
     dated = dated.withColumn(end, F.coalesce(end, F.lit(open_end)))
     return dated if fixed is None else fixed.unionByName(dated)
 

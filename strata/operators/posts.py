@@ -220,10 +220,9 @@ def apply_runs(history: DataFrame, payloads: DataFrame, open_end: dt.date = POST
     )
 
     # Chain of new rows per (user, run) by numeric post id.
-    # Ranges of post ids split the chain of a user with very many new posts.
     chain = {"_user": F.col("user_id"), "_run": F.col("batch_id"), "_of": F.col("_kind")}
     appended = lead_in_chain(
-        appended, chain, {"_range": F.floor(F.col("post_id") / 1000)}, ["post_id"], F.col("vendor_date"), "_next_new_vd"
+        appended, chain, [F.col("post_id")], F.col("vendor_date"), "_next_new_vd"
     ).join(affected.select("user_id", "batch_id", "_next_run_ts"), on=["user_id", "batch_id"])
     chained_n = (F.col("_kind") == "new") & F.col("_next_new_vd").isNotNull()
     retired_later = F.col("_next_run_ts").isNotNull()

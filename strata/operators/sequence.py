@@ -1,81 +1,71 @@
-"""Next-row lookups along ordered chains that stay balanced under skew.
+"""Next-row lookups and row numbers along an order, without a task per key.
 
 A plain ``lead(...) OVER (PARTITION BY key ORDER BY ...)`` sends every row of
 a key to one task, so a key that holds a third of the data becomes one
-enormous task. :func:`lead_in_chain` splits each chain into *segments* (the
-chain key plus the leading sort columns, e.g. a person's rows of one load and
-one travel date):
-
-1. a window per segment gives every row but the segment's last its successor;
-2. each segment's first value -- from a partial hash aggregate when the
-   segment's values agree, by ordering only the segments where they differ --
-   goes through a second, small window per chain to find the next segment's
-   first value;
-3. the segments' last rows take that value through an equi-join on the
-   segment key.
-
-The rows are shuffled in full once, on the segment key; the join reuses that
-partitioning, and only one row per segment crosses the other shuffles.
+enormous task. :func:`lead_in_chain` sorts all rows over the cluster instead:
+a key with many rows reaches over several partitions, each row finds its
+successor in its own partition, and only the first row of each partition is
+carried to the one before.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.sources.tables import ensure_checkpoint_dir, written
+
 
-def lead_in_chain(
-    df: DataFrame,
-    chain: dict[str, Column],
-    segment: dict[str, Column],
-    rest_order: Sequence[str],
-    value: Column,
-    out: str,
-) -> DataFrame:
+def lead_in_chain(df: DataFrame, chain: dict[str, Column], order: Sequence[Column], value: Column, out: str) -> DataFrame:
     """Add ``out``: ``value`` of the next row of the same chain, NULL for the last row.
 
-    ``chain`` and ``segment`` map helper names to **non-NULL** expressions;
-    rows are ordered by the segment expressions (ascending), then by the
-    columns of ``rest_order`` ascending with NULLs first. Rows tied on the
-    whole order follow each other in an unspecified order.
+    ``chain`` maps helper names to **non-NULL** expressions; the rows of a chain follow each other by
+    ``order``, and rows tied on all of it in any order. The input is read and shuffled once, and the
+    sorted rows are kept under the shared checkpoint folder.
     """
-    chain_names = list(chain)
-    seg_names = chain_names + list(segment)
-    helpers = {**chain, **segment}
-    d = df.select("*", *[e.alias(n) for n, e in helpers.items()], value.alias("_lead_v"))
-
-    rest_sort = [F.col(c).asc_nulls_first() for c in rest_order] or [F.lit(0)]
-    w_seg = Window.partitionBy(*seg_names).orderBy(*rest_sort)
-    local = d.withColumn("_lead_local", F.lead(F.struct(F.col("_lead_v").alias("v")), 1).over(w_seg))
-
-    # First value of each segment. Usually every row of a segment carries the
-    # same value, which a hash aggregate (partial, so cheap to shuffle) finds;
-    # only segments whose values differ are ordered row by row.
-    spread = d.groupBy(*seg_names).agg(
-        F.min("_lead_v").alias("_lo"), F.max("_lead_v").alias("_hi"),
-        F.count_if(F.col("_lead_v").isNull()).alias("_nulls"),
-    )
-    same = (F.col("_lo") == F.col("_hi")) & (F.col("_nulls") == 0)
-    uniform = spread.where(same).select(*seg_names, F.col("_lo").alias("_lead_first"))
-    varying = spread.where(~same).select(*seg_names)
-    rest_struct = F.struct(*[F.col(c) for c in rest_order]) if rest_order else F.lit(0)
-    exact = (
-        d.join(varying, on=seg_names, how="left_semi")
-        .groupBy(*seg_names)
-        .agg(F.min_by("_lead_v", rest_struct).alias("_lead_first"))
-    )
-    firsts = uniform.unionByName(exact)
-    w_chain = Window.partitionBy(*chain_names).orderBy(*[F.col(c) for c in segment])
-    nexts = firsts.select(*seg_names, F.lead("_lead_first", 1).over(w_chain).alias("_lead_next"))
-
-    joined = local.join(nexts, on=seg_names, how="left")
-    result = joined.withColumn(
-        out,
-        F.when(F.col("_lead_local").isNotNull(), F.col("_lead_local.v")).otherwise(F.col("_lead_next")),
-    )
-    return result.drop(*helpers, "_lead_v", "_lead_local", "_lead_next")
+    rows = df.select("*", *[e.alias(name) for name, e in chain.items()], value.alias("_lead_own"))
+    names = list(chain)
+    keys = [*map(F.col, names), *order]
+    ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+    def following(batches):
+        part, held, first = TaskContext.get().partitionId(), None, True
+        for batch in batches:
+            if len(batch):
+                rows = pa.Table.from_batches([held, batch] if held else [batch]).combine_chunks()
+                held = rows.slice(len(rows) - 1).to_batches()[0]
+                now, after = rows.slice(0, len(rows) - 1), rows.slice(1)
+                if len(now):
+                    same = reduce(pc.and_, (pc.equal(now[c], after[c]) for c in names))
+                    yield from placed(now, pc.if_else(same, after["_lead_own"], None), part, first, False)
+                    first = False
+        if held:
+            yield from placed(pa.Table.from_batches([held]), pa.nulls(1, held["_lead_own"].type), part, first, True)
+
+    def placed(rows, found, part, first, last):
+        n = len(rows)
+        for name, column in ((out, found), ("_lead_part", pa.array([part] * n, pa.int32())),
+                             ("_lead_head", pa.array([first] + [False] * (n - 1))), ("_lead_tail", pa.array([last] * n))):
+            rows = rows.append_column(name, column)
+        return rows.to_batches()
+
+    kind = rows.schema["_lead_own"].dataType.simpleString()
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema]
+    made = written(ordered.mapInArrow(following, ", ".join(
+        [*fields, f"`{out}` {kind}", "_lead_part int", "_lead_head boolean", "_lead_tail boolean"])), "next_rows")
+    # One row a partition, so these are few.
+    heads = made.where("_lead_head").select("_lead_part", F.struct(*names).alias("_chain"), "_lead_own")
+    by_part = Window.orderBy("_lead_part")
+    heads = heads.select(F.col("_lead_part").alias("_part"), F.lead("_chain").over(by_part).alias("_chain"), F.lead("_lead_own").over(by_part).alias("_carried"))
+    carried = F.when(F.col("_lead_tail") & (F.struct(*names) == F.col("_chain")), F.col("_carried"))
+    joined = made.join(F.broadcast(heads), F.col("_lead_part") == F.col("_part"), "left")
+    return joined.withColumn(out, F.coalesce(out, carried)).select(*df.columns, out)
 
 
 def ordered_number(df: DataFrame, order: Sequence[str], start: int, out: str) -> DataFrame:
@@ -88,8 +78,6 @@ def ordered_number(df: DataFrame, order: Sequence[str], start: int, out: str) ->
     partition) give each partition its offset, and the numbers join back to
     the rows on the order columns.
     """
-    from strata.sources.tables import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(df.sparkSession)
     keys = df.select(*order).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     keys = keys.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)

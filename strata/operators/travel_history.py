@@ -33,10 +33,6 @@ from strata.functions.history import (
 )
 from strata.operators.sequence import lead_in_chain
 
-# Stand-in for a NULL travel date inside a segment key; NULL dates sort first through _s_td_set.
-_NULL_DATE_FILL = dt.date(2000, 1, 1)
-
-
 def _is_open(end_dt: Column, open_end: dt.date) -> Column:
     return F.coalesce(end_dt == F.lit(open_end), F.lit(False))
 
@@ -93,13 +89,8 @@ def chain_end_dates(rows: DataFrame, ts_col: str, open_end: dt.date = TRAVEL_OPE
         "_c_null": pid.isNull(),
         "_c_batch": F.when(pid.isNull(), F.col("batch_id")).otherwise(F.lit(-1)),
     }
-    segment = {
-        "_s_batch": F.coalesce(F.col("batch_id"), F.lit(-1)),
-        "_s_td_set": F.col("travel_date").isNotNull(),
-        "_s_td": F.coalesce(F.col("travel_date"), F.lit(_NULL_DATE_FILL)),
-    }
-    rest = [c for c in TRAVEL_VERSION_ORDER if c != "travel_date"]
-    with_next = lead_in_chain(rows, chain, segment, rest, F.to_date(F.col(ts_col)), "_next_load_date")
+    order = [F.col(c).asc_nulls_first() for c in ("batch_id", *TRAVEL_VERSION_ORDER)]
+    with_next = lead_in_chain(rows, chain, order, F.to_date(F.col(ts_col)), "_next_load_date")
     return with_next.withColumn(out, F.coalesce(F.col("_next_load_date"), F.lit(open_end))).drop("_next_load_date")
 
 

@@ -10,17 +10,11 @@ from pyspark.sql import functions as F
 
 from strata.operators import keyed
 from strata.sources.dataset import read_table
-from strata.sources.tables import new_workspace
+from strata.sources.tables import written
 
 ORDER_COLUMNS = ["o_orderkey", "o_custkey", "o_orderstatus", "o_totalprice", "o_orderdate", "o_orderpriority"]
 
 
-def _written(df: DataFrame, job: str) -> DataFrame:
-    path = new_workspace(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def order_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders by yearly load: an order is loaded at midnight on 1 January after its date."""
     year = F.year("o_orderdate")
@@ -32,7 +26,7 @@ def orders_history_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type 2 history of customers' orders: each order is valid until the load of the customer's next one."""
     done = keyed.versioned(None, order_loads(spark, data_dir), key="o_custkey", load="batch_id", load_ts="load_ts",
                            order=["o_orderdate", "o_orderkey"])
-    return _written(done.select(*ORDER_COLUMNS, "load_ts", "end_dt", "batch_id"), "orders_history")
+    return written(done.select(*ORDER_COLUMNS, "load_ts", "end_dt", "batch_id"), "orders_history")
 
 
 def orders_latest_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +35,7 @@ def orders_latest_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     source = keyed.last_of_each_load(order_loads(spark, data_dir).select(*columns, "batch_id"), "o_custkey", "batch_id", ["o_orderdate", "o_orderkey"])
     done = keyed.merged(None, source, key="o_custkey", load="batch_id", compare=["o_orderstatus", "o_orderpriority"],
                         update=["o_orderkey", "o_orderstatus", "o_orderpriority", "load_ts"], null_safe=False)
-    return _written(done.select(columns), "orders_latest")
+    return written(done.select(columns), "orders_latest")
 
 
 def order_lines_history_apply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,4 +44,4 @@ def order_lines_history_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "lineitem").select("l_orderkey", "l_linenumber", "l_partkey", "l_shipdate", year.cast("long").alias("year"))
     done = keyed.flagged(lines, group="l_orderkey", item="l_linenumber", tracked="l_partkey", run="year",
                          run_date=F.make_date(F.col("year").cast("int") + 1, F.lit(1), F.lit(1)), order=["l_shipdate"])
-    return _written(done, "order_lines_history")
+    return written(done, "order_lines_history")

@@ -68,6 +68,13 @@ def new_workspace(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/strata/{job}/{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to a fresh folder under the shared root, and read back from there."""
+    path = new_workspace(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @dataclass
 class TableState:
     paths: list[str]

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.history import (
@@ -89,7 +89,7 @@ def chain_end_dates(rows: DataFrame, ts_col: str, open_end: dt.date = TRAVEL_OPE
         "_c_null": pid.isNull(),
         "_c_batch": F.when(pid.isNull(), F.col("batch_id")).otherwise(F.lit(-1)),
     }
-    order = [F.col(c).asc_nulls_first() for c in ("batch_id", *TRAVEL_VERSION_ORDER)]
+    order = [F.col(c).asc_nulls_first() for c in ("batch_id", *TRAVEL_VERSION_ORDER, ts_col)]
     with_next = lead_in_chain(rows, chain, order, F.to_date(F.col(ts_col)), "_next_load_date")
     return with_next.withColumn(out, F.coalesce(F.col("_next_load_date"), F.lit(open_end))).drop("_next_load_date")
 
@@ -122,6 +122,36 @@ def rebuild(raw: DataFrame, open_end: dt.date = TRAVEL_OPEN_END) -> DataFrame:
     return versions_from_raw(raw, open_end)
 
 
+def repair(history: DataFrame, open_end: dt.date = TRAVEL_OPEN_END) -> DataFrame:
+    """The history with every end date set anew from the versions themselves; the old end dates don't matter."""
+    return chain_end_dates(history.drop("end_dt"), "vendor_ts", open_end).select(*TRAVEL_HISTORY_COLUMNS)
+
+
+def compact(history: DataFrame) -> DataFrame:
+    """Periods (``valid_from``, and ``valid_to`` as the day after) in which a person's data stayed the same.
+
+    Versions with equal data whose periods overlap, adjoin or repeat become one period; a day without
+    any parts two periods. Versions that end on the day they start leave no trace, and rows without a
+    person are left out. Versions are first reduced to one per data and start day, so no window holds
+    more rows than there are days.
+    """
+    days = (history.where(F.col("person_id").isNotNull()).withColumn("valid_from", F.to_date("vendor_ts"))
+            .where(F.col("valid_from") < F.col("end_dt"))
+            .groupBy(*TRAVEL_FIELDS, "valid_from").agg(F.max("end_dt").alias("valid_to")))
+    by_start = Window.partitionBy(*TRAVEL_FIELDS).orderBy("valid_from")
+    reached = F.max("valid_to").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    starts = days.withColumn("_starts", F.when(F.col("valid_from") <= reached, 0).otherwise(1))
+    return (starts.withColumn("_period", F.sum("_starts").over(by_start)).groupBy(*TRAVEL_FIELDS, "_period")
+            .agg(F.min("valid_from").alias("valid_from"), F.max("valid_to").alias("valid_to")).drop("_period"))
+
+
+def first_loads_only(raw: DataFrame) -> DataFrame:
+    """Raw rows without those of files that an earlier load had already brought."""
+    first = raw.groupBy("source_filename").agg(F.min("batch_id").alias("_first"))
+    again = raw.select("source_filename", "batch_id").distinct().join(first, "source_filename").where("batch_id > _first")
+    return raw.join(again.select("source_filename", "batch_id"), ["source_filename", "batch_id"], "left_anti").select(raw.columns)
+
+
 def history_report(history: DataFrame) -> DataFrame:
     """Whole history by person (NULL first), most recent travel first (NULL last)."""
     return history.orderBy(F.col("person_id").asc_nulls_first(), F.col("travel_date").desc_nulls_last())

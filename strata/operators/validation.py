@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +52,37 @@ def travel_layers(history: DataFrame, latest: DataFrame, open_end: dt.date = TRA
     return open_count.unionByName(end_chain).unionByName(latest_missing).unionByName(mismatch)
 
 
+def compare_layers(layers: dict[str, DataFrame], columns: list[str], load: str, buckets: int = 64) -> DataFrame:
+    """Rows that do not occur equally often in all ``layers``, with their number of occurrences in each.
+
+    Rows are compared by ``columns``, exactly and with NULL equal to NULL. Each layer is first summed up
+    by load and bucket to digests that don't depend on the order of rows; only the buckets whose digests
+    differ are read again and compared row by row. So where few loads are damaged, few rows are shuffled.
+    Digests hold 128 bits of hashes beside the number of rows.
+    """
+    names = list(layers)
+    tagged = reduce(DataFrame.unionByName, (
+        df.select(*columns, *[F.lit(int(n == name)).cast("long").alias(n) for n in names]) for name, df in layers.items()))
+    # Hashed, so that neither a NULL nor the length of the load's name matters.
+    tagged = tagged.withColumns({"_load": F.xxhash64(load), "_bucket": F.pmod(F.hash(*columns), F.lit(buckets))})
+    halves = {}
+    for i, seed in enumerate(("one", "two")):
+        whole = F.xxhash64(F.lit(seed), *[x for c in columns for x in (F.col(c), F.col(c).isNull())])
+        halves |= {f"_h{2 * i}": whole.bitwiseAND(0xFFFFFFFF), f"_h{2 * i + 1}": F.shiftrightunsigned(whole, 32)}
+    sums = tagged.withColumns(halves).groupBy("_load", "_bucket").agg(
+        *[F.struct(F.sum(n), *[F.sum(F.col(n) * F.col(h)) for h in halves]).alias(n) for n in names])
+    differs = reduce(lambda a, b: a | b, (_values(names[0]) != _values(n) for n in names[1:]))
+    damaged = sums.where(differs).select("_load", "_bucket")
+    counted = (tagged.join(damaged, ["_load", "_bucket"], "left_semi").groupBy(*columns)
+               .agg(*[F.sum(n).alias(n) for n in names]))
+    return counted.where(reduce(lambda a, b: a | b, (F.col(names[0]) != F.col(n) for n in names[1:])))
+
+
+def _values(digest: str):
+    """The fields of a digest by place, as their names tell the layer."""
+    return F.col(digest).cast("struct<n:bigint,a:bigint,b:bigint,c:bigint,d:bigint>")
+
+
 def posts_history(history: DataFrame, open_end: dt.date = POSTS_OPEN_END) -> DataFrame:
     """Rules ``no_current``, ``flag_end_mismatch``, ``bad_flag`` and ``duplicate_version`` per user."""
     h = history.where(F.col("user_id").isNotNull())

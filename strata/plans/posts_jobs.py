@@ -318,9 +318,15 @@ def posts_history_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def posts_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the flagged history from an empty one out of every landed run."""
-    flow = PostsFlow(spark, TableStore(spark, new_workspace(spark, "posts_history_rebuild")),
-                     payload_seed=_t(spark, data_dir, "post_payloads"))
+    """Overwrite the flagged history by one built from scratch out of every landed run."""
+    return _flow(spark, data_dir, "posts_history_rebuild").rebuild_history()
+
+
+def posts_reset_reload(spark: SparkSession, data_dir: str, load_ts: dt.datetime = FETCH_LOAD_TS) -> DataFrame:
+    """Empty the raw and history tables and reload everything from the fetched responses as landing run 1."""
+    flow = _flow(spark, data_dir, "posts_reset_reload")
+    flow.reset()
+    flow.land(_t(spark, data_dir, "api_responses"), load_ts, batch_id=1)
     return flow.apply_history()
 
 

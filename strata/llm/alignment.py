@@ -171,7 +171,7 @@ def score_block(docs: pa.Table, counts: pa.Table) -> pa.Table:
 
 
 def align(docs: DataFrame, first: str | None = None, second: str | None = None, id_col: str = "doc_id",
-          text_col: str = "text", groups: Column | None = None, block_bytes: int = 16_000_000) -> DataFrame:
+          text_col: str = "text", groups: Column | None = None, block_bytes: int = 6_000_000) -> DataFrame:
     """The token groups of every whole text in which two tokenizers agree on both ends.
 
     The first tokenizer encodes a space and the text, the second the text, before which it puts a space

@@ -139,9 +139,9 @@ def audit(docs: DataFrame, lang_col: str = "lang", source_col: str = "source", t
         for batch in batches:
             for part in sliced(batch, 2, block_bytes):
                 held.append(term_counts(part))
-                if len(held) == 8:
+                if len(held) == 4:
                     held = [merged(held)]
-                    if len(held[0]) > 2_000_000:
+                    if len(held[0]) > 500_000:
                         yield from held.pop().to_batches(50_000)
         if held:
             yield from merged(held).to_batches(50_000)

@@ -36,6 +36,11 @@ SLOTS = 1 << 16
 WRONG_SCRIPT = -60.0
 
 
+#: What is found for each text.
+FOUND = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()),
+                   ("spans", pa.list_(pa.struct([("lang", pa.string()), ("words", pa.int64())])))])
+
+
 @dataclass(frozen=True)
 class Model:
     languages: list[str]
@@ -59,9 +64,15 @@ def letters_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndar
     """
     lower = [(text or "").lower() for text in texts]
     points = np.frombuffer((" " + " ".join(lower) + " ").encode("utf-32-le"), np.uint32)
-    inside = letter_table()[points] > 0
-    points = np.where(inside, points, 32)
+    kinds = letter_table()[points]
+    inside = kinds > 0
     places = np.flatnonzero(inside)
+    starts = np.flatnonzero(~inside[places - 1])
+    if len(starts):  # marks alone, as after a symbol, are no word
+        only_marks = np.maximum.reduceat(kinds[places], starts) < 2
+        inside[places[np.repeat(only_marks, np.diff(np.append(starts, len(places))))]] = False
+        places = np.flatnonzero(inside)
+    points = np.where(inside, points, 32)
     mixed = points[places - 1] * np.uint32(0x9E3779B1) ^ points[places] * np.uint32(0x85EBCA6B) ^ points[places + 1] * np.uint32(0xC2B2AE35)
     slots = (mixed * np.uint32(0x27D4EB2F)) >> np.uint32(16)
     first = np.flatnonzero(~inside[places - 1])
@@ -145,16 +156,20 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
     (``lang`` and ``words`` of each, in order). Texts that are null or have no letter are ``und``
     with score 0, as is every text if the model has no language. Only the text is looked at.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    return docs.select(F.col(id_col).alias("doc_id"), languages_of(model, switch)(text_col).alias("found")).select("doc_id", "found.*")
+
+
+def languages_of(model: Model, switch: float = 12.0):
+    """A column function that gives each text's ``lang_pred``, ``score`` and ``spans``, as :func:`identify` tells."""
     names = np.array([*model.languages, UNKNOWN])
 
-    def run(batches):
-        for batch in batches:
-            for part in sliced(batch, 1, WORD_BYTES):
-                yield label(part)
+    def run(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+        parts = [label(part) for part in sliced(batch, 0, WORD_BYTES)]
+        return pa.concat_arrays(parts) if parts else pa.array([], FOUND)
 
     def score(part):
-        slots, first, points, text_of = letters_of(part.column(1).to_pylist())
+        slots, first, points, text_of = letters_of(part.column(0).to_pylist())
         if not len(first):
             return np.zeros((0, len(model.languages)), np.float32), text_of, first
         script = SCRIPT_OF[np.searchsorted(STARTS, points, side="right") - 1]
@@ -162,7 +177,7 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
 
     def label(batch):
         shares, spans, before, parts = np.zeros((len(batch), len(names))), [[] for _ in range(len(batch))], 0, []
-        for part in sliced(batch, 1, LETTER_BYTES):
+        for part in sliced(batch, 0, LETTER_BYTES):
             scores, text_of, lengths = score(part)
             parts.append((scores, text_of + before, lengths))
             before += len(part)
@@ -176,9 +191,8 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
         letters = shares.sum(1)
         best = np.where(letters > 0, shares.argmax(1), len(names) - 1)
         share = shares.max(1) / np.maximum(letters, 1)
-        kind = pa.list_(pa.struct([("lang", pa.string()), ("words", pa.int64())]))
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(names[best].tolist(), pa.string()), pa.array(share),
-                                           pa.array(spans, kind)], ["doc_id", "lang_pred", "score", "spans"])
+        return pa.StructArray.from_arrays([pa.array(names[best].tolist(), pa.string()), pa.array(share), pa.array(spans, FOUND[2].type)],
+                                          fields=list(FOUND))
 
-    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double, "
-                                "spans array<struct<lang: string, words: long>>")
+    # Called once a row, even where a filter and a result both use it.
+    return F.arrow_udf(run, "lang_pred string, score double, spans array<struct<lang: string, words: long>>").asNondeterministic()

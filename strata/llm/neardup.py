@@ -15,8 +15,8 @@ from strata.llm.words import SPREAD, hash_words, mixed, words_of
 #: Registers of a sketch; bands of ROWS registers use 252 of them. At a similarity of 0.8 a pair shares no band once in 350,000 cases.
 REGISTERS, BANDS, ROWS = 256, 42, 6
 MANTISSA_BITS = 10
-#: Estimated similarity from which a pair is compared in full: four standard errors under 0.8.
-LEAST_ESTIMATE = 0.70
+#: Standard errors by which an estimate may lie under the threshold before a pair is left out.
+ERRORS = 5
 #: Members of a band's bucket that are compared with one another in one go.
 CHUNK = 1000
 #: Rows of a join side that may be sent to all executors (about 50 MB); with more, both sides are shuffled.
@@ -74,6 +74,26 @@ def similarity(sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
     return (agree - 1 / 256) / (1 - 1 / 256)
 
 
+def may_link(i: int, places, sizes: np.ndarray, sketches: np.ndarray, percent: int) -> np.ndarray:
+    """The estimated similarity of document ``i`` with those at ``places``, 0 where they can't reach ``percent`` %.
+
+    A small set fills its registers with few hashes, so its estimate errs more and rules out less.
+    """
+    least, most = np.minimum(sizes[i], sizes[places]), np.maximum(sizes[i], sizes[places])
+    share, found = percent / 100, similarity(sketches[i], sketches[places])
+    error = np.sqrt(share * (1 - share) / np.minimum(least, REGISTERS))
+    return np.where((found >= share - ERRORS * error) & (100 * least >= percent * most), np.maximum(found, 1e-6), 0)
+
+
+def joining(groups: np.ndarray, i: int, places: np.ndarray) -> np.ndarray:
+    """Of ``places``, one for each other group than that of ``i``; all of these groups become one."""
+    others, first = np.unique(groups[places], return_index=True)
+    first = first[others != groups[i]]
+    if len(first):
+        groups[np.isin(groups, others)] = groups[i]
+    return places[first]
+
+
 def sketched(docs: DataFrame, shingle: int) -> DataFrame:
     """``id``, ``n`` (size of the set), ``same`` (digest of the set), ``keys`` of the bands and ``sketch`` (low bytes)."""
     def run(batches):
@@ -89,18 +109,21 @@ def sketched(docs: DataFrame, shingle: int) -> DataFrame:
     return docs.mapInArrow(run, "id long, n long, same binary, keys array<long>, sketch binary")
 
 
-def each_bucket(table, by):
-    """Slices of an Arrow table with equal values in the columns ``by``."""
+def each_group(table, by):
+    """The slices of an Arrow table, sorted by the columns ``by``, that have equal values in them."""
     table = table.sort_by([(c, "ascending") for c in by]).combine_chunks()
     change = np.zeros(max(0, len(table) - 1), bool)
     for c in by:
         values = table[c].to_numpy()
         change |= values[1:] != values[:-1]
     cuts = [0, *(np.flatnonzero(change) + 1).tolist(), len(table)]
-    ids = table["id"].to_numpy()
-    sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
     for begin, end in zip(cuts, cuts[1:]):
-        yield slice(begin, end), ids[begin:end], sketches[begin:end]
+        if end - begin > 1:
+            yield table.slice(begin, end - begin)
+
+
+def sketches_of(table) -> np.ndarray:
+    return np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
 
 
 def pairs_table(pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
@@ -109,41 +132,89 @@ def pairs_table(pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
     return pa.table({"a": once[:, 0].copy(), "b": once[:, 1].copy()})
 
 
-def nearest_earlier(table):
+def nearest_earlier(percent: int):
     """In each bucket, every document with the most similar one before it, if they may be similar enough."""
-    pairs = []
-    for _, ids, sketches in each_bucket(table, ["key", "chunk"]):
-        for i in range(1, len(ids)):
-            estimate = similarity(sketches[i], sketches[:i])
-            if estimate[best := int(estimate.argmax())] >= LEAST_ESTIMATE:
-                pairs.append((ids[i:i + 1], ids[best:best + 1]))
-    return pairs_table(pairs)
+    def find(table):
+        pairs = []
+        for bucket in each_group(table, ["key", "chunk"]):
+            ids, sizes, sketches = bucket["id"].to_numpy(), bucket["n"].to_numpy(), sketches_of(bucket)
+            for i in range(1, len(ids)):
+                estimate = may_link(i, slice(0, i), sizes, sketches, percent)
+                if estimate[best := int(estimate.argmax())] > 0:
+                    pairs.append((ids[i:i + 1], ids[best:best + 1]))
+        return pairs_table(pairs)
 
+    return find
+
+
+def outside_largest(component: np.ndarray) -> list[int]:
+    """Places of all members but those of the largest component: every pair of two components has one of them."""
+    values, counts = np.unique(component, return_counts=True)
+    return np.flatnonzero(component != values[counts.argmax()]).tolist()
 
-def between_components(every: bool):
+
+def between_components(every: bool, percent: int):
     """Finds, in each bucket, pairs of different components that may be similar enough.
 
-    Either ``every`` such pair, or for each document outside the bucket's largest component only the
-    most similar partner.
+    Either the most similar partner of each document outside the bucket's largest component, or as many
+    pairs as it takes to connect all documents that have ``every`` such pair; fewer than documents both.
     """
     def find(table):
-        pairs, component = [], table.sort_by([(c, "ascending") for c in ("key", "low", "high")])["component"].to_numpy()
-        for at, ids, sketches in each_bucket(table, ["key", "low", "high"]):
-            own = component[at]
-            values, counts = np.unique(own, return_counts=True)
-            largest = own == values[counts.argmax()]
-            for i in np.flatnonzero(~largest):
-                estimate = np.where(own != own[i], similarity(sketches[i], sketches), 0)
-                if every:
-                    found = np.flatnonzero((estimate >= LEAST_ESTIMATE) & (largest | (np.arange(len(ids)) < i)))
-                else:
-                    found = np.flatnonzero(estimate == max(LEAST_ESTIMATE, estimate.max()))[:1]
+        pairs = []
+        for bucket in each_group(table, ["key", "low", "high"]):
+            ids, sizes, sketches, own = *(bucket[c].to_numpy() for c in ("id", "n")), sketches_of(bucket), bucket["component"].to_numpy()
+            connected = np.arange(len(ids))
+            for i in outside_largest(own):
+                estimate = np.where(own != own[i], may_link(i, slice(None), sizes, sketches, percent), 0)
+                found = joining(connected, i, np.flatnonzero(estimate)) if every else np.flatnonzero(estimate == max(1e-6, estimate.max()))[:1]
                 pairs.append((ids[found], np.full(len(found), ids[i])))
         return pairs_table(pairs)
 
     return find
 
 
+def compared_in_full(candidates: DataFrame, labels: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links that join the components of documents connected by ``candidates``; each pair of such documents is compared.
+
+    Texts go to cells of two chunks, of about 500 documents or a million shingles each, and only the
+    links that join two components of a cell come back, so there are fewer links than documents.
+    """
+    clouds = components(candidates).toDF("id", "cloud").join(labels, "id")
+    sizes = clouds.groupBy("cloud").agg(F.greatest(F.ceil(F.count("*") / 500), F.ceil(F.sum("n") / 1_000_000)).alias("chunks"))
+    cells = stored(in_cells(clouds.join(sizes, "cloud"), "cloud"), "cells")
+    total = cells.count()
+    part = F.pmod(F.xxhash64("cloud", "low", "high"), F.lit(max(1, total // 500)))
+    texts = docs.join(F.broadcast(cells) if total <= MOST_BROADCAST_ROWS else cells, "id")
+
+    def compare(table):
+        links = []
+        for cell in each_group(table, ["cloud", "low", "high"]):
+            ids, own = cell["id"].to_numpy(), cell["component"].to_numpy().copy()
+            sets = [shingle_set(t.as_py(), shingle) for t in cell["text"]]
+            sizes = np.array([len(x) for x in sets])
+            known, inverse = np.unique(np.concatenate(sets), return_inverse=True)
+            holders = np.repeat(np.arange(len(ids)), sizes)[np.argsort(inverse, kind="stable")]
+            many = np.bincount(inverse, minlength=len(known))
+            first, begin = np.cumsum(many) - many, np.cumsum(sizes) - sizes
+            for i in outside_largest(own):
+                held = inverse[begin[i]:begin[i] + sizes[i]]
+                each = many[held]
+                places = np.arange(each.sum()) + np.repeat(first[held] - (np.cumsum(each) - each), each)
+                both = np.bincount(holders[places], minlength=len(ids))
+                alike = np.flatnonzero(100 * both >= percent * (sizes[i] + sizes - both))
+                found = joining(own, i, alike)
+                links.append((ids[found], np.full(len(found), ids[i])))
+        return pairs_table(links)
+
+    return texts.withColumn("part", part).groupBy("part").applyInArrow(compare, "a long, b long")
+
+
+def in_cells(rows: DataFrame, by: str) -> DataFrame:
+    """``rows`` of each ``by`` dealt to its ``chunks``, and every two chunks (``low`` and ``high``) put together."""
+    return (rows.withColumns({"own": F.pmod(F.xxhash64("id", by), F.col("chunks")), "other": F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))})
+            .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).drop("own", "other", "chunks"))
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose full shingle sets are at least ``percent`` % similar.
 
@@ -185,9 +256,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
     2. Classes that agree in a whole band of registers meet in a bucket. Each is paired with the
        most similar one before it, by the collision-corrected estimate, and full sets confirm that.
     3. In buckets that still hold several components, each document outside the largest one is tried
-       with its most similar partner elsewhere. Then every pair that is left between components and
-       comes near the threshold is confirmed on full sets. So no link between components that share
-       a band is lost, and large groups of copies never turn into all their pairs.
+       with its most similar partner elsewhere. Documents that still come near the threshold across
+       components are then brought together and compared on full sets, each with each. So no link
+       between components that share a band is lost, and no step returns more pairs than documents.
 
     Returns a row a document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable
     over links) and ``kept`` (whether that is the document itself). Null or empty texts and null ids
@@ -197,33 +268,31 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     sketches = stored(sketched(docs, shingle), "sketches")
     real = sketches.where("n > 0 and id is not null")
-    classes = stored(real.groupBy("same").agg(F.min(F.struct("id", "keys", "sketch")).alias("c")).select("same", "c.*"), "classes")
+    classes = stored(real.groupBy("same").agg(F.min(F.struct("id", "n", "keys", "sketch")).alias("c")).select("same", "c.*"), "classes")
 
     rows = classes.select("id", F.explode("keys").alias("key"))
     buckets = rows.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     shared = stored(rows.join(buckets, "key"), "buckets")
-    with_sketch = classes.select("id", "sketch")
+    with_sketch = classes.select("id", "n", "sketch")
     parts = max(1, shared.count() // 20_000)
     part = F.pmod(F.xxhash64("key", "chunk"), F.lit(parts))
 
     chunk = F.pmod(F.xxhash64("id", "key"), F.ceil(F.col("size") / CHUNK)).alias("chunk")
     near = (shared.select("key", "id", chunk).join(with_sketch, "id").groupBy(part.alias("part"))
-            .applyInArrow(lambda t: nearest_earlier(t), "a long, b long"))
+            .applyInArrow(nearest_earlier(percent), "a long, b long"))
     links = stored(confirmed(near, docs, shingle, percent), "links")
 
     for every in (False, True):
         labelled = shared.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
         mixed_up = (labelled.groupBy("key").agg(F.min("component").alias("m"), F.max("component").alias("n"))
                     .where("m <> n").select("key"))
-        chunks = F.ceil(F.col("size") / CHUNK)
-        cells = (labelled.join(mixed_up, "key")
-                 .select("key", "id", "component", F.pmod(F.xxhash64("id"), chunks).alias("own"),
-                         F.explode(F.sequence(F.lit(0), chunks - 1)).alias("other"))
-                 .select("key", "id", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+        cells = in_cells(labelled.join(mixed_up, "key").select("key", "id", "component", F.ceil(F.col("size") / CHUNK).alias("chunks")), "key")
         cell = F.pmod(F.xxhash64("key", "low", "high"), F.lit(parts))
-        found = (cells.join(with_sketch, "id").groupBy(cell.alias("part"))
-                 .applyInArrow(between_components(every), "a long, b long"))
-        links = stored(links.union(confirmed(found, docs, shingle, percent)), "links")
+        found = stored(cells.join(with_sketch, "id").groupBy(cell.alias("part"))
+                       .applyInArrow(between_components(every, percent), "a long, b long"), "found")
+        labels = labelled.select("id", "component").distinct().join(classes.select("id", "n"), "id")
+        more = compared_in_full(found, labels, docs, shingle, percent) if every else confirmed(found, docs, shingle, percent)
+        links = stored(links.union(more), "links")
 
     members = real.join(classes.select("same", F.col("id").alias("b")), "same").select(F.col("id").alias("a"), "b")
     found = components(links.union(members))

@@ -22,10 +22,10 @@ def test_odd_texts_and_spans(spark, docs_of):
     labelled = docs_of(train).drop("lang").selectExpr("*", "if(doc_id = 3, 'ru', 'en') as lang").union(docs_of([(9, None)]).selectExpr("doc_id", "text", "source", "n_chars", "lang"))
     model = language.fit(labelled)
     assert model.languages == ["en", "ru"]
-    texts = {1: None, 2: "", 3: "12 !?", 4: "the thing", 5: "это сад", 6: "the house and the thing это сад и дом the other", 7: "the " * 3000, None: "THE"}
+    texts = {1: None, 2: "", 3: "12 !?", 4: "the thing", 5: "это сад", 6: "the house and the thing это сад и дом the other", 7: "the " * 3000, 8: "\u2764\ufe0f 5\u0301", None: "THE"}
     docs = docs_of(list(texts.items())).selectExpr("*", "1 as lang_pred", "2 as spans")
     got = {r.doc_id: r for r in language.identify(docs, model).collect()}
-    assert {i: r.lang_pred for i, r in got.items()} == {1: "und", 2: "und", 3: "und", 4: "en", 5: "ru", 6: "en", 7: "en", None: "en"}
+    assert {i: r.lang_pred for i, r in got.items()} == {1: "und", 2: "und", 3: "und", 4: "en", 5: "ru", 6: "en", 7: "en", 8: "und", None: "en"}
     assert [(s.lang, s.words) for s in got[6].spans] == [("en", 5), ("ru", 4), ("en", 2)]
     assert got[3].score == 0 and got[4].score == 1
     assert language.identify(docs.limit(0), model).count() == 0

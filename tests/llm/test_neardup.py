@@ -3,10 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from strata.llm.components import components
-from strata.llm.neardup import near_duplicates, registers, shingle_set, similarity
+from strata.llm.neardup import between_components, near_duplicates, registers, shingle_set, similarity
 
 
 def shingles(text, size):
@@ -68,6 +69,22 @@ def test_estimate_follows_similarity():
     assert len(shingle_set(b"a b a b a b", 2)) == 2
 
 
+def test_small_sets_lose_no_link(spark):
+    # Made-up words: each pair of documents has four of five words in common.
+    rows = [(2 * i + more, " ".join(f"{i}-{j}" for j in range(4 + more))) for i in range(12_000) for more in (0, 1)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(8), shingle=1)
+    assert found.where("component_id <> doc_id - doc_id % 2").count() == 0
+
+
+def test_a_cloud_under_the_threshold_gives_few_pairs():
+    rng = np.random.default_rng(2)
+    pool = rng.integers(0, 2**64, 200, np.uint64)
+    sets = [np.unique(np.append(pool[:174], rng.integers(0, 2**64, 26, np.uint64))) for _ in range(150)]
+    table = pa.table({"id": range(150), "n": [len(s) for s in sets], "component": range(150), "key": [1] * 150, "low": [0] * 150,
+                      "high": [0] * 150, "sketch": [registers(s).astype(np.uint8).tobytes() for s in sets]})
+    assert 100 < len(between_components(True, 80)(table)) < 150
+
+
 def test_components_of_paths_and_stars(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 160)] + [(300, 200), (250, 300), (7, 7)]
     got = dict(components(spark.createDataFrame(links, "a long, b long")).collect())

@@ -22,10 +22,14 @@ def with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents without any letter, which have no language; learns languages from the labelled ones."""
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    found = language.identify(rows, language.fit(docs), id_col="row")
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select("doc_id.*")
+    """Drops documents without any letter, null and empty ones included; gives those without a ``lang`` the one found.
+
+    Languages are learned from the rows that have one; without any such row, a table of texts has no
+    language and nothing is kept.
+    """
+    found = docs.withColumn("_lang", language.languages_of(language.fit(docs))("text")["lang_pred"])
+    known = found.where(F.col("_lang") != language.UNKNOWN)
+    return known.withColumn("lang", F.coalesce("lang", "_lang")).select(docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

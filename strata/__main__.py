@@ -14,9 +14,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from strata.plans import ddl, feeds_jobs, posts_jobs, travel_jobs
+from strata.plans import ddl, feeds_jobs, keyed_jobs, posts_jobs, report_jobs, travel_jobs, upkeep_jobs
 
-MODULES = (travel_jobs, posts_jobs, feeds_jobs, ddl)
+MODULES = (travel_jobs, upkeep_jobs, posts_jobs, feeds_jobs, keyed_jobs, report_jobs, ddl)
 
 
 def jobs() -> dict:

@@ -1,12 +1,12 @@
-"""Exact BM25 search for many queries at once, over an inverted index in shards."""
+"""Exact BM25 search for many queries at once, over a block-max inverted index in shards."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,106 +14,149 @@ from strata.llm.storage import stored
 from strata.llm.words import hash_words, sliced
 
 K1, B = 1.2, 0.75
-#: Documents in a block of the index; each has an upper bound for every frequent term.
-BLOCK = 64
+#: Documents in a block of the index; each frequent term has an upper bound for every block that holds it.
+BLOCK = 8
+#: A term in more than this part of a shard's documents is frequent.
+FREQUENT = 1 / 4
 #: Letters A-Z in lower case, other ASCII characters but digits as spaces.
 FOLD = bytes(ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
+#: Columns of a stored shard and the numbers in them; documents go by length, postings by term and document.
+PARTS = {"ids": np.int64, "lengths": np.int64, "terms": np.int64, "found": np.int32, "docs": np.int32, "counts": np.int32}
 
 
 def terms_of(text: bytes | None) -> np.ndarray:
     return hash_words((text or b"").translate(FOLD).split()).view(np.int64)
 
 
+def postings_of(ids: np.ndarray, texts: Iterable[bytes | None]) -> dict[str, np.ndarray]:
+    """The parts of a shard: how many documents each term is ``found`` in, which ``docs``, and the ``counts`` there."""
+    lengths, bags = np.zeros(len(ids), np.int64), []
+    for i, text in enumerate(texts):
+        words = terms_of(text)
+        lengths[i] = len(words)
+        bags.append(np.unique(words, return_counts=True))
+    order = np.argsort(lengths, kind="stable")
+    docs = np.repeat(np.arange(len(order), dtype=np.int32), [len(bags[i][0]) for i in order])
+    terms, counts = (np.concatenate([bags[i][part] for i in order]) for part in (0, 1))
+    by_term = np.argsort(terms, kind="stable")
+    terms, found = np.unique(terms, return_counts=True)
+    return {"ids": ids[order], "lengths": lengths[order], "terms": terms, "found": found, "docs": docs[by_term], "counts": counts[by_term]}
+
+
+def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places of the spans that begin at ``starts``, one span after another."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
+
+
 class Shard:
-    """An inverted index over some documents, shortest first, so that the documents of a block score alike."""
-
-    def __init__(self, ids: np.ndarray, texts: Iterable[bytes | None], mean_length: float):
-        lengths, found = np.zeros(len(ids), np.int64), []
-        for i, text in enumerate(texts):
-            words = terms_of(text)
-            lengths[i] = len(words)
-            terms, counts = np.unique(words, return_counts=True)
-            found.append((terms, counts.astype(np.uint32)))
-        order = np.argsort(lengths, kind="stable")
-        docs = np.repeat(np.arange(len(order), dtype=np.int32), [len(found[i][0]) for i in order])
-        terms, counts = (np.concatenate([found[i][part] for i in order]) for part in (0, 1))
-        del found
-        norm = K1 * (1 - B + B * lengths[order] / mean_length)
-        by_term = np.argsort(terms, kind="stable")
-        terms, self.docs = terms[by_term], docs[by_term]
-        counts = counts[by_term].astype(np.float64)
-        self.weights = counts * (K1 + 1) / (counts + norm[self.docs])
-        self.starts = np.flatnonzero(np.append(True, terms[1:] != terms[:-1])) if len(terms) else np.zeros(0, np.int64)
-        self.terms, self.ends = terms[self.starts], np.append(self.starts[1:], len(terms))
-        self.ids, self.blocks = ids[order], -(-len(order) // BLOCK)
-        frequent = np.flatnonzero(self.ends - self.starts > max(len(order) // 8, 1))
-        self.row = np.full(len(self.terms), -1)
-        self.row[frequent] = np.arange(len(frequent))
-        self.dense = np.zeros((len(frequent), self.blocks * BLOCK))
-        for row, term in enumerate(frequent):
-            at = slice(self.starts[term], self.ends[term])
-            self.dense[row, self.docs[at]] = self.weights[at]
-        self.dense = self.dense.reshape(len(frequent), self.blocks, BLOCK)
-        self.most = self.dense.max(2)
+    """Postings with their BM25 weights, and the highest weight of every frequent term in every block."""
+
+    def __init__(self, parts: dict[str, np.ndarray], mean_length: float):
+        self.ids, self.terms, self.docs, found = parts["ids"], parts["terms"], parts["docs"].astype(np.int64), parts["found"]
+        norm = K1 * (1 - B + B * parts["lengths"] / mean_length)
+        self.weights = parts["counts"] * (K1 + 1) / (parts["counts"] + norm[self.docs])
+        self.starts, self.ends = np.cumsum(found) - found, np.cumsum(found)
+        # The same weights by document, to finish single documents.
+        term, by_doc = np.repeat(np.arange(len(found), dtype=np.int32), found), np.argsort(self.docs, kind="stable")
+        self.terms_in, self.weights_in = term[by_doc], self.weights[by_doc]
+        self.sizes = np.bincount(self.docs, minlength=len(self.ids))
+        self.begins = np.cumsum(self.sizes) - self.sizes
+        # Blocks of frequent terms: one run of postings for each term and block.
+        self.frequent = found > len(self.ids) * FREQUENT
+        at = np.flatnonzero(self.frequent[term])
+        block = self.docs[at] // BLOCK
+        heads = np.flatnonzero(np.diff(term[at].astype(np.int64) * (len(self.ids) + 1) + block, prepend=-1))
+        self.blocks, self.most = block[heads], np.maximum.reduceat(self.weights[at], heads) if len(at) else self.weights[:0]
+        self.first = np.searchsorted(term[at][heads], np.arange(len(found) + 1))
+        self.idf = np.zeros(len(found))
+
+    def finish(self, docs: np.ndarray) -> np.ndarray:
+        """Whole scores of ``docs`` for the weights now in ``idf``."""
+        at, sizes = spans(self.begins[docs], self.sizes[docs]), self.sizes[docs]
+        return np.bincount(np.repeat(np.arange(len(docs)), sizes), self.weights_in[at] * self.idf[self.terms_in[at]], len(docs))
 
     def top(self, terms: np.ndarray, idf: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best documents.
+        """Ids and scores of the ``k`` best documents for the terms at the places ``terms`` of this shard.
 
-        Lists of rare terms are added up; for frequent terms a block first has only its bound. Blocks
-        are finished from the highest bound down, until no block left can reach the k-th best score.
+        A document's bound is what its rare terms add up to, and for the frequent ones the highest
+        weights of its block. The pivot moves from the highest bound down, and only pivots are scored
+        in full; once the bound is below the k-th best score, no document left can be better.
         """
-        if not len(self.terms):
-            return self.ids[:0], np.zeros(0)
-        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
-        known = self.terms[at] == terms
-        at, idf = at[known], idf[known]
-        rare = self.row[at] < 0
-        starts, sizes = self.starts[at[rare]], (self.ends - self.starts)[at[rare]]
-        postings = np.arange(sizes.sum()) + np.repeat(starts - np.append(0, np.cumsum(sizes)[:-1])[:len(sizes)], sizes)
-        scores = np.bincount(self.docs[postings], self.weights[postings] * np.repeat(idf[rare], sizes), self.blocks * BLOCK)
-        scores = scores.astype(np.float64).reshape(self.blocks, BLOCK)
-        rows, idf = self.row[at[~rare]], idf[~rare]
-        bounds = scores.max(1) + idf @ self.most[rows]
-        order, done, least, step = np.argsort(-bounds), 0, 0.0, 2 + 2 * k // BLOCK
-        while done < len(order) and bounds[order[done]] > 0 and bounds[order[done]] >= least - 1e-6:
-            now = order[done:done + step]
-            scores[now] += np.einsum("t,tbd->bd", idf, self.dense[rows[:, None], now])
-            done, step = done + len(now), step * 2
-            finished = scores[order[:done]].ravel()
-            if len(finished) > k:
-                least = np.partition(finished, len(finished) - k)[len(finished) - k]
-        places = (order[:done, None] * BLOCK + np.arange(BLOCK)).ravel()
-        finished = np.round(scores[order[:done]].ravel(), 6)
-        good = np.flatnonzero((finished > 0) & (finished >= round(least, 6) - 1e-6))
-        ids, finished = self.ids[places[good]], finished[good]
-        best = np.lexsort((ids, -finished))[:k]
-        return ids[best], finished[best]
+        frequent = self.frequent[terms]
+        rare, common = terms[~frequent], terms[frequent]
+        bounds = np.zeros(len(self.ids))
+        if len(rare):
+            starts, ends = self.starts[rare].tolist(), self.ends[rare].tolist()
+            bounds += np.bincount(np.concatenate([self.docs[a:b] for a, b in zip(starts, ends)]),
+                                  np.concatenate([self.weights[a:b] * w for a, b, w in zip(starts, ends, idf[~frequent].tolist())]), len(bounds))
+        sizes = self.first[common + 1] - self.first[common]
+        runs = spans(self.first[common], sizes)
+        bounds += np.repeat(np.bincount(self.blocks[runs], self.most[runs] * np.repeat(idf[frequent], sizes), -(-len(self.ids) // BLOCK)), BLOCK)[:len(self.ids)]
+        self.idf[terms] = idf
+        left, docs, scores, least, step = np.flatnonzero(bounds), [], np.zeros(0), 0.0, 4 * k
+        while len(left):
+            if len(left) > step:
+                highest = np.argpartition(-bounds[left], step)
+                now, left = left[highest[:step]], left[highest[step:]]
+            else:
+                now, left = left, left[:0]
+            docs.append(now)
+            scores = np.append(scores, self.finish(now))
+            if len(scores) >= k:
+                least = np.partition(scores, len(scores) - k)[len(scores) - k]
+                left = left[bounds[left] >= least - 2e-6]
+            step *= 2
+        self.idf[terms] = 0
+        if not docs:
+            return self.ids[:0], scores
+        good = np.flatnonzero((scores > 0) & (scores >= least - 2e-6))
+        ids, scores = self.ids[np.concatenate(docs)[good]], np.round(scores[good], 6)
+        best = np.lexsort((ids, -scores))[:k]
+        return ids[best], scores[best]
 
 
 def search(queries: DataFrame, docs: DataFrame, k: int = 10, id_col: str = "doc_id", text_col: str = "text",
-           shard_bytes: int = 48_000_000, query_block: int = 20_000) -> DataFrame:
+           shard_bytes: int = 24_000_000, query_terms: int = 4_000_000) -> DataFrame:
     """The ``k`` documents with the highest BM25 score for each row of ``queries``, a table like ``docs``.
 
-    A query's terms are all distinct words of its text. Term frequencies over all documents are
-    counted first, so every shard scores with the same weights, and the best of all shards are the
-    best overall. A shard holds about ``shard_bytes`` of text and meets ``query_block`` queries at a
-    time. The work grows with queries times documents.
+    A query's terms are all distinct words of its text. The index is built once, where the documents
+    are read, in shards of about ``shard_bytes`` of text, and stored. Document frequencies are summed over
+    all shards, so every shard scores with the same weights and the best of all shards are the best
+    overall. Queries go to the shards in blocks of about ``query_terms`` terms, one job a block,
+    so no posting and no text is shuffled. The work grows with queries times documents.
 
     Returns ``query_id``, ``rank`` (from 1), ``doc_id`` and ``score`` (six decimals); equal scores go
     by the smaller id. Documents that share no word with a query don't turn up, so null and empty
     texts neither find nor are found. Rows with a null id are left out; repeated rows of ``docs``
-    turn up as often as they occur, and repeated queries share one result.
+    turn up as often as they occur, and the texts of a repeated query id count as one.
     """
+    spark = docs.sparkSession
     docs, queries = (t.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
                      .where("id is not null and text is not null") for t in (docs, queries))
-    n_docs, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
 
-    def count(batches):
-        for part in (part for batch in batches for part in sliced(batch, 1, 16_000_000)):
-            words = [terms_of(t) for t in part.column(1).to_pylist()]
-            terms, found = np.unique(np.concatenate([np.unique(w) for w in words]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array([None, *terms.tolist()], pa.int64()),
-                                              pa.array([sum(map(len, words)), *found.tolist()], pa.int64())], ["term", "n"])
+    def index(batches):
+        held, size = [], 0
+        for part in (part for batch in batches for part in sliced(batch, 1, shard_bytes // 4)):
+            held.append(part)
+            size += part.nbytes
+            if size >= shard_bytes:
+                yield shard_row(held)
+                held, size = [], 0
+        if held:
+            yield shard_row(held)
+
+    def shard_row(held):
+        ids = np.concatenate([part.column(0).to_numpy() for part in held])
+        parts = postings_of(ids, (text.as_py() for part in held for text in part.column(1)))
+        values = [parts[name].astype(kind).tobytes() for name, kind in PARTS.items()]
+        return pa.RecordBatch.from_arrays([pa.array([len(ids)]), pa.array([int(parts["lengths"].sum())]), *(pa.array([v], pa.binary()) for v in values)],
+                                          ["n_docs", "n_words", *PARTS])
+
+    def frequencies_of(batches):
+        for row in (row for batch in batches for row in zip(batch.column(0), batch.column(1))):
+            yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(v.as_buffer(), PARTS[name]).astype(np.int64))
+                                              for name, v in zip(("terms", "found"), row)], ["term", "n"])
 
     def list_terms(batches):
         for part in (part for batch in batches for part in sliced(batch, 1, 4_000_000)):
@@ -121,35 +164,54 @@ def search(queries: DataFrame, docs: DataFrame, k: int = 10, id_col: str = "doc_
             yield pa.RecordBatch.from_arrays([pa.array(np.repeat(part.column(0).to_numpy(), [len(w) for w in words])),
                                               pa.array(np.concatenate(words))], ["query_id", "term"])
 
-    frequencies = stored(docs.mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")), "frequencies")
-    total = (frequencies.where("term is null").first() or (None, 0))[1]
+    shards = stored(docs.mapInArrow(index, "n_docs long, n_words long, " + ", ".join(f"{name} binary" for name in PARTS)), "index")
+    n_docs, n_words = shards.agg(F.coalesce(F.sum("n_docs"), F.lit(0)), F.coalesce(F.sum("n_words"), F.lit(0))).first()
+    frequencies = stored(shards.select("terms", "found").mapInArrow(frequencies_of, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")), "frequencies")
+    asked = stored(queries.mapInArrow(list_terms, "query_id long, term long").groupBy("query_id").agg(F.collect_set("term").alias("terms")), "queries")
+    blocks = -(-asked.agg(F.coalesce(F.sum(F.size("terms")), F.lit(0))).first()[0] // query_terms)
     idf = F.log(1 + (n_docs - F.col("n") + 0.5) / (F.col("n") + 0.5)).alias("idf")
-    weighted = (queries.mapInArrow(list_terms, "query_id long, term long").distinct()
-                .join(frequencies.select("term", idf), "term")
-                .groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("term", "idf"))).alias("terms")))
-    shards, blocks = max(1, -(-size // shard_bytes)), max(1, -(-queries.count() // query_block))
-
-    texts = docs.select("id", "text", F.explode(F.transform(F.sequence(F.lit(0), F.lit(blocks - 1)),
-                        lambda b: b * shards + F.pmod(F.xxhash64("id", "text"), F.lit(shards)))).alias("cell"))
-    asked = weighted.select("query_id", "terms", F.explode(F.transform(F.sequence(F.lit(0), F.lit(shards - 1)),
-                            lambda s: F.pmod(F.xxhash64("query_id"), F.lit(blocks)) * shards + s)).alias("cell"))
-
-    def answer(table, asked):
-        out = []
-        if len(table) and len(asked):
-            shard = Shard(table["id"].to_numpy(), (text.as_py() for text in table["text"]), total / n_docs)
-            for chunk in asked.to_batches():
-                terms = chunk["terms"]
-                ends, pairs = np.cumsum(pc.list_value_length(terms).to_numpy()), terms.flatten()
-                term, weight = (pc.struct_field(pairs, i).to_numpy() for i in (0, 1))
-                for query, begin, end in zip(chunk["query_id"].to_pylist(), [0, *ends[:-1]], ends):
-                    ids, scores = shard.top(term[begin:end], weight[begin:end], k)
-                    out.append((query, [{"below": -s, "doc_id": i} for i, s in zip(ids.tolist(), scores.tolist())]))
-        kind = pa.list_(pa.struct([("below", pa.float64()), ("doc_id", pa.int64())]))
-        return pa.Table.from_arrays([pa.array([q for q, _ in out], pa.int64()), pa.array([h for _, h in out], kind)], ["query_id", "hits"])
-
-    found = texts.groupBy("cell").cogroup(asked.groupBy("cell")).applyInArrow(
-        answer, "query_id long, hits array<struct<below: double, doc_id: long>>")
-    best = found.groupBy("query_id").agg(F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k).alias("hits"))
-    return best.select("query_id", F.posexplode("hits").alias("rank", "hit")).select(
+
+    def answers(block):
+        """The best of all shards for one block of queries, which every task holds whole."""
+        mine = asked.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block)
+        known = mine.select(F.explode("terms").alias("term")).distinct().join(frequencies, "term").select("term", idf).orderBy("term").toArrow()
+        rows = mine.toArrow().combine_chunks()
+        if not len(rows) or not len(known):
+            return None
+        vocabulary, weights = known["term"].to_numpy(), known["idf"].to_numpy()
+        lists = rows["terms"].combine_chunks()
+        terms = lists.flatten().to_numpy()
+        places = np.minimum(np.searchsorted(vocabulary, terms), len(vocabulary) - 1).astype(np.int32)
+        places[vocabulary[places] != terms] = -1
+        sent = spark.sparkContext.broadcast((rows["query_id"].to_numpy(), np.append(0, np.cumsum(lists.value_lengths().to_numpy())), places, vocabulary, weights))
+
+        def answer(batches):
+            ids, ends, places, vocabulary, weights = sent.value
+            for batch in batches:
+                for row in range(len(batch)):
+                    parts = {name: np.frombuffer(batch.column(name)[row].as_buffer(), kind) for name, kind in PARTS.items()}
+                    if not len(parts["terms"]):
+                        continue
+                    shard = Shard(parts, n_words / n_docs)
+                    here = np.minimum(np.searchsorted(shard.terms, vocabulary), len(shard.terms) - 1)
+                    here = np.append(np.where(shard.terms[here] == vocabulary, here, -1), -1)
+                    found = []
+                    for begin, end in zip(ends, ends[1:]):
+                        mine = places[begin:end]
+                        mine = mine[here[mine] >= 0]
+                        found.append(shard.top(here[mine], weights[mine], k))
+                    sizes = [len(best) for best, _ in found]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, sizes)), *(pa.array(np.concatenate(column)) for column in zip(*found))],
+                                                     ["query_id", "doc_id", "score"])
+
+        hits = shards.select(*PARTS).mapInArrow(answer, "query_id long, doc_id long, score double")
+        ranked = hits.groupBy("query_id").agg(F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("below"), "doc_id"))), 1, k).alias("hits"))
+        done = stored(ranked, "hits")
+        sent.destroy()
+        return done
+
+    parts = [part for part in map(answers, range(blocks)) if part is not None]
+    if not parts:
+        return spark.createDataFrame([], "query_id long, rank int, doc_id long, score double")
+    return reduce(DataFrame.unionByName, parts).select("query_id", F.posexplode("hits").alias("rank", "hit")).select(
         "query_id", (F.col("rank") + 1).alias("rank"), "hit.doc_id", (-F.col("hit.below")).alias("score"))

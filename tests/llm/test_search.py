@@ -4,9 +4,10 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from strata.llm.search import search
+from strata.llm.search import Shard, postings_of, search, terms_of
 
 
 def words(text):
@@ -43,11 +44,11 @@ def check(found, wanted, k):
         assert all(abs(s - w[0]) < 1e-4 and abs(s - scores[i]) < 1e-4 for (s, i), w in zip(hits, wanted[q]))
 
 
-@pytest.mark.parametrize("shard_bytes,query_block", [(200, 2), (48_000_000, 20_000)])
-def test_odd_texts(docs_of, shard_bytes, query_block):
+@pytest.mark.parametrize("shard_bytes,query_terms", [(200, 2), (24_000_000, 4_000_000)])
+def test_odd_texts(docs_of, shard_bytes, query_terms):
     rows = [(1, None), (2, ""), (3, "The cat, the DOG"), (4, "a cat"), (5, "cat cat cat " * 200), (6, "dog"), (7, "dog"), (8, "é bird"), (None, "cat")]
     docs = docs_of(rows).selectExpr("*", "1 as id", "2 as terms", "3 as cell")
-    check(search(docs, docs, 3, shard_bytes=shard_bytes, query_block=query_block), expected(rows, rows, 3), 3)
+    check(search(docs, docs, 3, shard_bytes=shard_bytes, query_terms=query_terms), expected(rows, rows, 3), 3)
     assert search(docs.limit(0), docs).count() == 0
     assert search(docs, docs.limit(0)).count() == 0
     assert search(docs.where("doc_id = 6"), docs.union(docs).where("doc_id = 6")).count() == 2
@@ -58,3 +59,19 @@ def test_every_twentieth_document_of_a_table(spark, data_root):
     rows = [tuple(r) for r in docs.select("doc_id", "text").collect()]
     queries = docs.where("doc_id % 20 = 0")
     check(search(queries, docs, shard_bytes=500_000), expected([r for r in rows if r[0] % 20 == 0], rows, 10), 10)
+
+
+def test_few_documents_are_scored_in_full():
+    """The words are made up: common ones in every text, and one rare word in a few."""
+    texts = [" ".join(f"common{j}" for j in range(i % 7, 40)).encode() + (b" rare" if i % 400 == 0 else b"") for i in range(4000)]
+    shard, finished = Shard(postings_of(np.arange(4000), texts), 37.0), []
+    finish = shard.finish
+    shard.finish = lambda docs: finished.append(len(docs)) or finish(docs)
+    places = np.searchsorted(shard.terms, np.unique(terms_of(texts[0])))
+    idf = np.log(1 + (4000 - shard.ends[places] + shard.starts[places] + 0.5) / (shard.ends[places] - shard.starts[places] + 0.5))
+    ids, scores = shard.top(places, idf, 5)
+    shard.idf[places] = idf
+    whole = np.round(finish(np.argsort(shard.ids)), 6)
+    assert ids.tolist() == np.lexsort((np.arange(4000), -whole))[:5].tolist()
+    assert scores.tolist() == whole[ids].tolist()
+    assert sum(finished) < 400

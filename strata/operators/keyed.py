@@ -51,15 +51,21 @@ def merged(table: DataFrame | None, source: DataFrame, key: str, load: str, comp
     matched row takes the ``update`` columns if any ``compare`` column differs: NULL-safely, or by
     ordinary comparison, where a NULL on either side is no difference. Two source rows of one key
     and load raise an error. The rows of a key, one a load, are folded inside one row.
+
+    The result's ``load`` column is the last load that held the row's key, changed or not. Its highest
+    value is the last load merged, so loads up to that one change nothing when they come again.
     """
     columns = [c for c in source.columns if c != load]
+    if table is not None:
+        done = table.agg(F.max(load)).first()[0]
+        source = source if done is None else source.where(F.col(load) > done)
     rows = source.select(key, F.struct(F.col(load).cast("long").alias("load"), F.struct(*columns).alias("new")).alias("step"))
     if table is not None:
-        first = table.select(key, F.struct(F.lit(None).cast("long").alias("load"), F.struct(*columns).alias("new")).alias("step"))
+        first = table.select(key, F.struct(F.col(load).cast("long").alias("load"), F.struct(*columns).alias("new")).alias("step"))
         rows = first.unionByName(rows)
-    inserted = rows.where(F.col(key).isNull()).select("step.new.*")
+    inserted = rows.where(F.col(key).isNull()).select("step.new.*", F.col("step.load").alias(load))
     known = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.sort_array(F.collect_list("step.load")).alias("loads"),
-                                                                F.array_sort(F.collect_list("step"), by_load).alias("steps"))
+                                                                F.array_sort(F.collect_list("step"), lambda a, b: F.when(a.load < b.load, -1).when(a.load > b.load, 1).otherwise(0)).alias("steps"))
     once = F.when(F.size("loads") == F.size(F.array_distinct("loads")), F.col("steps")).otherwise(
         F.raise_error(F.concat(F.lit(f"two source rows of one load for {key} "), F.col(key).cast("string"))))
 
@@ -69,35 +75,43 @@ def merged(table: DataFrame | None, source: DataFrame, key: str, load: str, comp
             differs = differs | (~state[c].eqNullSafe(row.new[c]) if null_safe else F.coalesce(state[c] != row.new[c], F.lit(False)))
         return F.when(differs, F.struct(*[(row.new if c in update else state)[c].alias(c) for c in columns])).otherwise(state)
 
-    folded = known.withColumn("steps", once).select(F.aggregate(F.slice("steps", 2, F.greatest(F.size("steps"), F.lit(1))), F.col("steps")[0].new, step).alias("row"))
-    return folded.select("row.*").unionByName(inserted)
-
+    folded = known.withColumn("steps", once).select(F.aggregate(F.slice("steps", 2, F.greatest(F.size("steps"), F.lit(1))), F.col("steps")[0].new, step).alias("row"),
+                                                    F.element_at("steps", -1).load.alias(load))
+    return folded.select("row.*", load).unionByName(inserted)
 
-def by_load(a: Column, b: Column) -> Column:
-    """Steps by load; the stored row, which has none, comes first."""
-    one, other = F.coalesce(a.load, F.lit(-(2**63))), F.coalesce(b.load, F.lit(-(2**63)))
-    return F.when(one < other, -1).when(one > other, 1).otherwise(0)
 
-
-def flagged(rows: DataFrame, group: str, item: str, tracked: str, run: str, run_date: Column, order: Sequence[str],
-            open_end: dt.date = dt.date(9999, 12, 12)) -> DataFrame:
-    """Flagged history of ``rows`` applied run by run to an empty history.
+def flagged(history: DataFrame | None, rows: DataFrame, group: str, item: str, tracked: str, run: str, run_date: Column,
+            order: Sequence[str], open_end: dt.date = dt.date(9999, 12, 12)) -> DataFrame:
+    """Flagged history after the runs of ``rows``, applied one after the other.
 
     Per run and item the last row by ``order`` and then ``tracked`` counts. It makes a version if the
-    item is new or its tracked value differs from the item's run before. New items of a run are
+    item is new or its tracked value differs from the item's version before. New items of a run are
     closed on the run's date, except the group's highest; a group's current versions are closed by
     its next run with a new version. Rows without an item or run are left out.
+
+    ``history`` is an earlier result. Runs up to its highest ``batch_id`` change nothing when they come
+    again; neither do later ones that left no version, as their values are the items' own.
     """
     picked = (rows.where(F.col(item).isNotNull() & F.col(run).isNotNull())
-              .groupBy(group, item, run).agg(F.max(F.struct(*order, tracked)).alias("_row"), F.max(run_date).alias("vendor_date")))
-    by_item = Window.partitionBy(group, item).orderBy(run)
-    landed = picked.select(group, item, run, "vendor_date", F.col(f"_row.{tracked}").alias(tracked)).withColumn(
-        "_before", F.lag(F.struct(tracked)).over(by_item))
-    made = landed.where(F.col("_before").isNull() | ~F.col(tracked).eqNullSafe(F.col(f"_before.{tracked}")))
-    runs = made.groupBy(group, run).agg(F.max("vendor_date").alias("_date"), F.max(F.when(F.col("_before").isNull(), F.col(item))).alias("_top"))
-    runs = runs.withColumn("_next", F.lead("_date").over(Window.partitionBy(group).orderBy(run)))
-    runs = runs.select(F.col(group).alias("_group"), F.col(run).alias("_run"), "_top", "_next")
-    joined = made.join(runs, F.col(group).eqNullSafe(F.col("_group")) & (F.col(run) == F.col("_run")))
+              .groupBy(group, item, F.col(run).alias("batch_id")).agg(F.max(F.struct(*order, tracked)).alias("_row"), F.max(run_date).alias("vendor_date")))
+    landed = picked.select(group, item, "batch_id", "vendor_date", F.col(f"_row.{tracked}").alias(tracked), F.lit(True).alias("_new"))
+    if history is not None:
+        done = history.agg(F.max("batch_id")).first()[0]
+        landed = landed if done is None else landed.where(F.col("batch_id") > done)
+        last = history.groupBy(group, item).agg(F.max(F.struct("batch_id", "vendor_date", tracked)).alias("_row"))
+        landed = landed.unionByName(last.select(group, item, "_row.*", F.lit(False).alias("_new")))
+    landed = landed.withColumn("_before", F.lag(F.struct(tracked)).over(Window.partitionBy(group, item).orderBy("batch_id")))
+    made = landed.where(F.col("_new") & (F.col("_before").isNull() | ~F.col(tracked).eqNullSafe(F.col(f"_before.{tracked}"))))
+    runs = made.groupBy(group, "batch_id").agg(F.max("vendor_date").alias("_date"), F.max(F.when(F.col("_before").isNull(), F.col(item))).alias("_top"))
+    runs = runs.withColumn("_next", F.lead("_date").over(Window.partitionBy(group).orderBy("batch_id")))
+    runs = runs.select(F.col(group).alias("_group"), F.col("batch_id").alias("_run"), "_date", "_top", "_next")
+    joined = made.join(runs, F.col(group).eqNullSafe(F.col("_group")) & (F.col("batch_id") == F.col("_run")))
     closed = F.when(F.col("_before").isNull() & (F.col(item) != F.col("_top")), F.col("vendor_date")).otherwise(F.col("_next"))
-    return joined.select(group, item, tracked, "vendor_date", F.when(closed.isNull(), "Y").otherwise("N").alias("current_flag"),
-                         F.coalesce(closed, F.lit(open_end)).alias("end_date"), F.col(run).alias("batch_id"))
+    added = joined.select(group, item, tracked, "vendor_date", F.when(closed.isNull(), "Y").otherwise("N").alias("current_flag"),
+                          F.coalesce(closed, F.lit(open_end)).alias("end_date"), "batch_id")
+    if history is None:
+        return added
+    first = runs.groupBy("_group").agg(F.min("_date").alias("_date"))
+    current = history.where("current_flag = 'Y'").join(first, F.col(group).eqNullSafe(F.col("_group")), "left")
+    ended = current.withColumn("current_flag", F.when(F.col("_date").isNull(), "Y").otherwise("N")).withColumn("end_date", F.coalesce("_date", "end_date"))
+    return history.where("current_flag <> 'Y'").unionByName(ended.select(history.columns)).unionByName(added)

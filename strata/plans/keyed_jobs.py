@@ -35,13 +35,13 @@ def orders_latest_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     source = keyed.last_of_each_load(order_loads(spark, data_dir).select(*columns, "batch_id"), "o_custkey", "batch_id", ["o_orderdate", "o_orderkey"])
     done = keyed.merged(None, source, key="o_custkey", load="batch_id", compare=["o_orderstatus", "o_orderpriority"],
                         update=["o_orderkey", "o_orderstatus", "o_orderpriority", "load_ts"], null_safe=False)
-    return written(done.select(columns), "orders_latest")
+    return written(done, "orders_latest").select(columns)
 
 
 def order_lines_history_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagged history of the part on each order line, by year of shipping."""
     year = F.year("l_shipdate")
     lines = read_table(spark, data_dir, "lineitem").select("l_orderkey", "l_linenumber", "l_partkey", "l_shipdate", year.cast("long").alias("year"))
-    done = keyed.flagged(lines, group="l_orderkey", item="l_linenumber", tracked="l_partkey", run="year",
+    done = keyed.flagged(None, lines, group="l_orderkey", item="l_linenumber", tracked="l_partkey", run="year",
                          run_date=F.make_date(F.col("year").cast("int") + 1, F.lit(1), F.lit(1)), order=["l_shipdate"])
     return written(done, "order_lines_history")

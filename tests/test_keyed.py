@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from strata.operators import keyed
 from strata.plans import keyed_jobs
@@ -95,3 +96,29 @@ def test_order_lines_history(spark, folder):
                 history.append(row)
     got = [tuple(r) for r in keyed_jobs.order_lines_history_apply(spark, folder).collect()]
     assert sorted(got, key=str) == sorted(map(tuple, history), key=str)
+
+
+def test_merging_kept_tables_again_changes_nothing(spark):
+    """The rows are made up; load 2 holds key 1 unchanged, a row without a key, and a new key."""
+    loads = spark.createDataFrame([(1, 1, "a"), (2, 1, "x"), (1, 2, "a"), (None, 2, "n"), (3, 2, "c"), (2, 3, "y")], "k int, n long, v string")
+    args = dict(key="k", load="n", compare=["v"], update=["v"])
+    values = lambda table: sorted(((r.k, r.v) for r in table.collect()), key=str)
+    kept = keyed.merged(None, loads.where("n <= 2"), **args)
+    assert values(kept) == [(1, "a"), (2, "x"), (3, "c"), (None, "n")]
+    for again in (loads.where("n <= 2"), loads.where("n = 1")):
+        assert sorted(map(tuple, keyed.merged(kept, again, **args).collect()), key=str) == sorted(map(tuple, kept.collect()), key=str)
+    assert values(keyed.merged(kept, loads, **args)) == values(keyed.merged(None, loads, **args)) == [(1, "a"), (2, "y"), (3, "c"), (None, "n")]
+
+
+def test_flagged_history_run_by_run(spark):
+    """The rows are made up; run 3 holds no change, and one group has no name."""
+    rows = spark.createDataFrame(
+        [("g", 1, "a", 1), ("g", 2, "b", 1), (None, 1, "q", 1), ("g", 1, "c", 2), ("g", 1, "c", 3), ("h", 7, None, 4), (None, 1, None, 4), ("g", 3, "d", 5), ("g", 2, "b", 5)],
+        "g string, i int, v string, run long")
+    args = dict(group="g", item="i", tracked="v", run="run", run_date=F.make_date(F.lit(2000) + F.col("run").cast("int"), F.lit(1), F.lit(1)), order=["run"])
+    whole = lambda table: sorted(map(tuple, table.collect()), key=str)
+    history = keyed.flagged(None, rows.where("run = 1"), **args)
+    for run in range(2, 6):
+        history = keyed.flagged(history, rows.where(F.col("run") <= run), **args).checkpoint()
+        assert whole(keyed.flagged(history, rows.where(F.col("run") == run), **args)) == whole(history)
+        assert whole(history) == whole(keyed.flagged(None, rows.where(F.col("run") <= run), **args))

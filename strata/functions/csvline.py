@@ -44,10 +44,3 @@ def field_or_null(fields: Column, i: int) -> Column:
     """Field ``i`` (0-based) as text, NULL when missing or empty."""
     v = F.get(fields, i)
     return F.when(v != "", v)
-
-
-def quote_field(value: Column) -> Column:
-    """CSV text of a value: quoted when it holds a comma, quote, CR or LF; NULL as empty."""
-    v = F.coalesce(value.cast("string"), F.lit(""))
-    needs = v.rlike('[,"\r\n]') | v.startswith(" ") | v.endswith(" ")
-    return F.when(needs, F.concat(F.lit('"'), F.replace(v, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(v)

@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 from strata_test_helpers import assert_same_rows, rows
 from strata.operators import staged_csv
 from strata.plans import travel_jobs
-from strata.sources.stage import read_stage
+from strata.sources.stage import _line_reader, read_stage, write_travel_csv
 
 ELIGIBLE = re.compile(r"^travel_history.*\.csv(\.gz)?$")
 
@@ -118,3 +118,33 @@ def test_csv_load_job_records_files_and_quarantine(spark, sf_dir):
     valid, _ = _expected_load(sf_dir)
     assert loaded.count() == sum(valid.values())
     assert {r["batch_id"] for r in loaded.select("batch_id").distinct().collect()} == {100000}
+
+
+def test_large_plain_file_is_read_in_blocks(spark, tmp_path):
+    """Line numbers run on over the blocks of a file; the lines are made up."""
+    lines = [f"line {i}," + "x" * (i % 90) + ("\r" if i % 5 == 0 else "") for i in range(20_000)]
+    (tmp_path / "large.csv").write_bytes("\n".join(lines).encode())
+    (tmp_path / "small.csv").write_bytes(b"one\n\nthree\n")
+    (tmp_path / "empty.csv").write_bytes(b"")
+    with gzip.open(tmp_path / "packed.csv.gz", "wb") as file:
+        file.write("\n".join(lines).encode())
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        assert _line_reader(spark.read, str(tmp_path), None).where("_path like '%large%'").select("_block").distinct().count() > 10
+        got = read_stage(spark, str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    numbered = Counter((name, i, line) for name in ("large.csv", "packed.csv.gz") for i, line in enumerate(lines, 1))
+    assert rows(got.select("file_path", "line_no", "line")) == numbered + Counter([("small.csv", 1, "one"), ("small.csv", 2, ""), ("small.csv", 3, "three")])
+
+
+def test_large_load_is_written_as_several_files(spark, tmp_path):
+    """Rows with commas, quotes and spaces come back as they were; they are made up."""
+    people = ['Ann "A" Lee', "Lee, Ann", " Ann ", "#Ann", None, "Ann\\"]
+    raw = spark.createDataFrame([(7, f"P{i}", people[i % 6], "F1", None, "OSL", dt.date(2024, 1, 1 + i % 28)) for i in range(100)],
+                                "batch_id long, person_id string, person_name string, flight_id string, source string, destination string, travel_date date")
+    files = write_travel_csv(raw, str(tmp_path), rows_per_file=30)
+    assert len(files) >= 4
+    back = staged_csv.parse(read_stage(spark, str(tmp_path)))
+    assert rows(back.select("person_id", "person_name", "flight_id", "source", "destination", "travel_date")) == rows(raw.drop("batch_id"))

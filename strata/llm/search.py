@@ -76,12 +76,12 @@ class Shard:
         at, sizes = spans(self.begins[docs], self.sizes[docs]), self.sizes[docs]
         return np.bincount(np.repeat(np.arange(len(docs)), sizes), self.weights_in[at] * self.idf[self.terms_in[at]], len(docs))
 
-    def top(self, terms: np.ndarray, idf: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def top(self, terms: np.ndarray, idf: np.ndarray, k: int, least: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the ``k`` best documents for the terms at the places ``terms`` of this shard.
 
         A document's bound is what its rare terms add up to, and for the frequent ones the highest
         weights of its block. The pivot moves from the highest bound down, and only pivots are scored
-        in full; once the bound is below the k-th best score, no document left can be better.
+        in full; once the bound is below the k-th best score, no document left can be better. ``least`` is a score that ``k`` documents of other shards reach.
         """
         frequent = self.frequent[terms]
         rare, common = terms[~frequent], terms[frequent]
@@ -94,7 +94,7 @@ class Shard:
         runs = spans(self.first[common], sizes)
         bounds += np.repeat(np.bincount(self.blocks[runs], self.most[runs] * np.repeat(idf[frequent], sizes), -(-len(self.ids) // BLOCK)), BLOCK)[:len(self.ids)]
         self.idf[terms] = idf
-        left, docs, scores, least, step = np.flatnonzero(bounds), [], np.zeros(0), 0.0, 4 * k
+        left, docs, scores, step = np.flatnonzero(bounds > max(least - 2e-6, 0)), [], np.zeros(0), 2 * k
         while len(left):
             if len(left) > step:
                 highest = np.argpartition(-bounds[left], step)
@@ -104,7 +104,7 @@ class Shard:
             docs.append(now)
             scores = np.append(scores, self.finish(now))
             if len(scores) >= k:
-                least = np.partition(scores, len(scores) - k)[len(scores) - k]
+                least = max(least, np.partition(scores, len(scores) - k)[len(scores) - k])
                 left = left[bounds[left] >= least - 2e-6]
             step *= 2
         self.idf[terms] = 0
@@ -187,6 +187,7 @@ def search(queries: DataFrame, docs: DataFrame, k: int = 10, id_col: str = "doc_
 
         def answer(batches):
             ids, ends, places, vocabulary, weights = sent.value
+            reached = np.zeros((len(ids), k))  # best scores of the shards before, lowest first
             for batch in batches:
                 for row in range(len(batch)):
                     parts = {name: np.frombuffer(batch.column(name)[row].as_buffer(), kind) for name, kind in PARTS.items()}
@@ -196,10 +197,11 @@ def search(queries: DataFrame, docs: DataFrame, k: int = 10, id_col: str = "doc_
                     here = np.minimum(np.searchsorted(shard.terms, vocabulary), len(shard.terms) - 1)
                     here = np.append(np.where(shard.terms[here] == vocabulary, here, -1), -1)
                     found = []
-                    for begin, end in zip(ends, ends[1:]):
+                    for query, (begin, end) in enumerate(zip(ends, ends[1:])):
                         mine = places[begin:end]
                         mine = mine[here[mine] >= 0]
-                        found.append(shard.top(here[mine], weights[mine], k))
+                        found.append(shard.top(here[mine], weights[mine], k, reached[query, 0]))
+                        reached[query] = np.sort(np.append(reached[query], found[-1][1]))[-k:]
                     sizes = [len(best) for best, _ in found]
                     yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, sizes)), *(pa.array(np.concatenate(column)) for column in zip(*found))],
                                                      ["query_id", "doc_id", "score"])

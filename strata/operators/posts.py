@@ -284,12 +284,24 @@ def apply_run(history: DataFrame, payloads: DataFrame, run_ts: dt.datetime | Non
 
 
 # -- lookups ---------------------------------------------------------------------------
+def write_for_lookup(history: DataFrame, path: str) -> None:
+    """Write ``history`` to a new folder for fast lookups: sorted by the user's number, with a Bloom filter on it.
+
+    :func:`lookup` on the folder's rows then skips files and row groups without the user. A user with very
+    many posts is spread over several files.
+    """
+    numbered = history.withColumn("user_number", F.col("user_id").try_cast("bigint"))
+    (numbered.repartitionByRange("user_number", "post_id").sortWithinPartitions("user_number", "post_id")
+     .write.option("parquet.bloom.filter.enabled#user_number", "true").parquet(path))
+
+
 def lookup(history: DataFrame, user_id: str | None = None, extract_type: str | None = None) -> DataFrame:
     """User, post, message and flag, optionally for one user and current rows only; Y first.
 
     An absent or empty ``user_id`` means all users; any other value must parse
     as an integer (``ValueError`` otherwise). ``extract_type`` equal to
-    ``latest`` in any letter case keeps ``Y`` rows; other values are ignored.
+    ``latest`` in any letter case keeps ``Y`` rows; other values are ignored. On a table from
+    :func:`write_for_lookup` the scan itself filters by user.
     """
     out = history
     if user_id is not None and str(user_id) != "":
@@ -297,7 +309,8 @@ def lookup(history: DataFrame, user_id: str | None = None, extract_type: str | N
             uid = int(str(user_id).strip())
         except ValueError as exc:
             raise ValueError(f"user_id must be an integer, got {user_id!r}") from exc
-        out = out.where(F.col("user_id").try_cast("bigint") == F.lit(uid))
+        number = F.col("user_number") if "user_number" in history.columns else F.col("user_id").try_cast("bigint")
+        out = out.where(number == F.lit(uid))
     if extract_type is not None and str(extract_type).lower() == "latest":
         out = out.where(F.col("current_flag") == "Y")
     return out.select("user_id", "post_id", "post_message", "current_flag").orderBy(

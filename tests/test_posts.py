@@ -272,3 +272,14 @@ def test_stop_inside_a_run_then_restart_equals_clean(spark, data_root, stop):
     flow.apply_history(through_batch=runs[0])
     flow.apply_payloads(payloads.where(f"batch_id = {runs[1]}"), runs[1], stop_after=stop)
     assert rows(flow.apply_history()) == clean
+
+
+def test_lookup_table_filters_users_in_the_scan(spark, data_root, tmp_path):
+    for folder in ("sf0.01", "odd"):
+        history = spark.read.parquet(f"{data_root}/{folder}/post_history.parquet")
+        posts.write_for_lookup(history, f"{tmp_path}/{folder}")
+        table = spark.read.parquet(f"{tmp_path}/{folder}")
+        for user in ("1", "0", None):
+            assert rows(posts.lookup(table, user, "latest")) == rows(posts.lookup(history, user, "latest"))
+        found = posts.lookup(table, "1")
+        assert "EqualTo(user_number,1)" in found._jdf.queryExecution().toString()

@@ -472,6 +472,18 @@ def travel_csv_load(spark: SparkSession, data_dir: str, load_ts: dt.datetime = S
     return flow.load_files(_t(spark, data_dir, "travel_lines"), load_ts, batch_id)
 
 
+def travel_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files, rows and rejected lines of a load of the staged files, counted while it was written.
+
+    The same files are offered to a second load, which finds nothing new.
+    """
+    flow = _flow(spark, data_dir, "travel_load_counts", seeds=False)
+    lines = _t(spark, data_dir, "travel_lines")
+    flow.load_files(lines, STAGED_LOAD_TS, STAGED_BATCH_ID)
+    flow.load_files(lines, STAGED_LOAD_TS + dt.timedelta(days=1), STAGED_BATCH_ID + 1)
+    return flow.loads()
+
+
 def travel_end_to_end(spark: SparkSession, data_dir: str, load_ts: dt.datetime = STAGED_LOAD_TS,
                       batch_id: int = STAGED_BATCH_ID, stage_root: str | None = None) -> DataFrame:
     """Load staged files, apply pending loads to history, merge latest; returns the latest table.
@@ -548,9 +560,8 @@ FROM travel_raw
 def travel_merge_to_table_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-load change rows (history closes and inserts, latest updates and inserts) for a MERGE.
 
-    With a table format that supports row-level merge, pass these rows to
-    :func:`strata.operators.merge_changes.merge_into_tables` instead of
-    rewriting the history and latest tables for every load.
+    With a table format that supports row-level merge, apply these rows load by
+    load instead of rewriting the history and latest tables for every load.
     """
     from strata.operators import merge_changes
 

@@ -52,29 +52,13 @@ def list_dirs(spark: SparkSession, folder: str) -> list[str]:
     return sorted(st.getPath().toString() for st in fs.listStatus(p) if st.isDirectory())
 
 
-def write_new_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create ``path`` holding ``text``; fails if it exists (two writers cannot both commit it)."""
+def create_empty(spark: SparkSession, path: str) -> None:
+    """Create an empty file at ``path``, with the folders above it."""
     fs, p, _ = _fs(spark, path)
-    out = fs.create(p, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
+    fs.create(p, False).close()
 
 
-def read_texts(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
-    """(name, text) of every visible file directly inside ``folder``, sorted by name."""
-    fs, p, jvm = _fs(spark, folder)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if not st.isFile() or name.startswith((".", "_")):
-            continue
-        stream = fs.open(st.getPath())
-        try:
-            out.append((name, jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")))
-        finally:
-            stream.close()
-    return sorted(out)
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob ``pattern``, sorted by name."""
+    fs, p, _ = _fs(spark, pattern)
+    return sorted(st.getPath().toString() for st in fs.globStatus(p) or [])

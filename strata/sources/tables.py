@@ -1,51 +1,27 @@
-"""Target tables with all-or-nothing writes and durable progress.
-
-Parquet has no row-level update or transaction, so a target table here is a
-folder of immutable data folders plus a commit log ``<root>/<table>/_log``
-(one small JSON file per commit, created through the cluster's file system
-only if absent). A data folder becomes part of the table only
-once its log row is appended, after the data write succeeded; a job stopped
-midway therefore leaves the table as it was, and a rerun writes again.
-
-Log rows have a ``kind``:
-
-* ``replace`` -- the folder is the whole table from now on;
-* ``append``  -- the folder adds rows (for example one load of a raw table);
-  ``value`` names the load and a second append with the same value is skipped;
-* ``reset``   -- the table is empty from now on;
-* ``layer``   -- for tables split into a part that never changes and a part
-  that is rewritten: the folder holds both as sub-folders; the table is the
-  fixed sub-folders of all layers plus the rewritable sub-folder of the last
-  one. One log row commits both, so they become visible together
-  (``layer0`` does the same but starts the table over).
-
-Every row also carries ``value``, a number the writer chooses (the last batch
-applied, for history tables), so the data and the progress marker are
-committed by the same append. Data goes through Spark's writers and the log
-through the Hadoop file system API, so the root may be on any file system
-the cluster shares.
+"""Target tables of plain Parquet folders, one for each load.
+
+Every write has a folder of its own, ``<root>/<table>/<version>/load=<load>-<random>``. The
+``_SUCCESS`` file that Spark adds once a write has ended makes it part of the table; what a stopped job left has
+none and is never read, so a rerun simply writes again. Loads added to a table lie side by side in
+one version. Replacing or emptying the table starts the next version, and readers take the newest.
+
+The load number in the folder's name is also the table's progress: a load found there is not added
+again, and the largest one is the last that was applied.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
 import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from strata.sources import fs
 
-_LOG_SCHEMA = StructType([
-    StructField("seq", LongType()),
-    StructField("kind", StringType()),
-    StructField("path", StringType()),
-    StructField("value", LongType()),
-    StructField("committed_ts", TimestampNTZType()),
-    StructField("parts", StringType()),
-])
+#: Partition column of tables that keep rows a later load can change apart from those that stay as they are.
+OPEN = "is_open"
+COMPLETE = "_SUCCESS"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -77,155 +53,111 @@ def written(df: DataFrame, job: str) -> DataFrame:
 
 @dataclass
 class TableState:
-    paths: list[str]
-    value: int | None       # value of the last commit (replace, append or reset)
-    values: list[int]       # values of the appends since the last replace or reset
-    exists: bool
-    replaced: bool = False  # a replace or reset happened: earlier contents are gone
-    layers: list = field(default_factory=list)  # (folder, [sub-folders present]) of layer commits
+    """The complete folders of a table's newest version, by load number (None for a table emptied without one)."""
+
+    version: int = 0
+    folders: dict[int | None, str] = field(default_factory=dict)
+
+    @property
+    def exists(self) -> bool:
+        return bool(self.folders)
+
+    @property
+    def replaced(self) -> bool:
+        """Whether earlier contents are gone."""
+        return self.version > 0
+
+    @property
+    def values(self) -> list[int]:
+        return sorted(v for v in self.folders if v is not None)
+
+    @property
+    def value(self) -> int | None:
+        """The last load that the table holds."""
+        return max(self.values, default=None)
 
 
 @dataclass
 class TableStore:
-    """Target tables and their commit logs under one root folder.
-
-    One job writes a store at a time. The log of each table is read once and
-    then kept in memory, updated by this store's own commits.
-    """
+    """Target tables under one root folder. One job writes a table at a time."""
 
     spark: SparkSession
     root: str
-    _cache: dict = field(default_factory=dict, repr=False)
-
-    def _log_path(self, table: str) -> str:
-        return f"{self.root}/{table}/_log"
-
-    def _log_rows(self, table: str) -> list:
-        if table in self._cache:
-            return self._cache[table]
-        rows = []
-        for _, text in fs.read_texts(self.spark, self._log_path(table)):
-            r = json.loads(text)
-            if r.get("committed_ts"):
-                r["committed_ts"] = dt.datetime.fromisoformat(r["committed_ts"])
-            rows.append(r)
-        rows.sort(key=lambda r: r["seq"])
-        self._cache[table] = rows
-        return rows
 
     def state(self, table: str) -> TableState:
-        rows = self._log_rows(table)
-        if not rows:
-            return TableState([], None, [], False)
-        start, replaced = 0, False
-        for i, r in enumerate(rows):
-            if r["kind"] in ("replace", "reset", "layer0"):
-                start, replaced = i, True
-        paths, values, layers = [], [], []
-        for r in rows[start:]:
-            if r["kind"] == "replace" or r["kind"] == "append":
-                paths.append(r["path"])
-            if r["kind"] == "append":
-                values.append(r["value"])
-            if r["kind"] in ("layer", "layer0"):
-                layers.append((r["path"], [p for p in (r.get("parts") or "").split(",") if p]))
-        return TableState(paths, rows[-1]["value"], values, True, replaced, layers)
-
-    def _commit(self, table: str, kind: str, path: str, value: int | None, parts: str | None = None) -> None:
-        rows = self._log_rows(table)
-        now = dt.datetime.now()
-        row = dict(zip(_LOG_SCHEMA.names, (len(rows), kind, path, None if value is None else int(value), now, parts)))
-        # One small file per commit, created only if absent: the commit is the file's creation.
-        text = json.dumps({**row, "committed_ts": now.isoformat()})
-        fs.write_new_text(self.spark, f"{self._log_path(table)}/{row['seq']:010d}.json", text)
-        self._cache[table] = rows + [row]
-
-    def new_folder(self, table: str, tag: str) -> str:
-        """A fresh, uncommitted data folder for ``table``."""
-        return self._new_folder(table, tag)
-
-    def _new_folder(self, table: str, tag: str) -> str:
-        return f"{self.root}/{table}/{tag}-{uuid.uuid4().hex[:12]}"
+        found = TableState()
+        for path in fs.matching(self.spark, f"{self.root}/{table}/*/*/{COMPLETE}"):
+            folder = path.rsplit("/", 1)[0]
+            version, name = folder.rsplit("/", 2)[1:]
+            load = name.removeprefix("load=").rsplit("-", 1)[0]
+            if int(version) > found.version:
+                found = TableState(int(version))
+            if int(version) == found.version:
+                found.folders.setdefault(None if load == "none" else int(load), folder)
+        return found
 
-    # -- writes -------------------------------------------------------------------
-    def replace(self, table: str, df: DataFrame, value: int | None = None) -> None:
-        """Write ``df`` as the whole table and commit it with ``value``."""
-        path = self._new_folder(table, "full")
-        df.write.parquet(path)
-        self._commit(table, "replace", path, value)
+    def value(self, table: str) -> int | None:
+        return self.state(table).value
+
+    def new_folder(self, table: str, value: int | None, fresh: bool = False) -> str:
+        """Where to write the load ``value`` of ``table``; ``fresh`` starts the next version with it."""
+        version = self.state(table).version + fresh
+        return f"{self.root}/{table}/{version:06d}/load={'none' if value is None else int(value)}-{uuid.uuid4().hex[:12]}"
 
+    # -- writes -------------------------------------------------------------------
     def append(self, table: str, df: DataFrame, value: int) -> bool:
-        """Add ``df`` as the load ``value``; skipped (False) when that load is already committed."""
+        """Add ``df`` as the load ``value``; skipped (False) when the table holds that load."""
         if value in self.state(table).values:
             return False
-        path = self._new_folder(table, f"load{value}")
-        df.write.parquet(path)
-        self._commit(table, "append", path, value)
+        df.write.parquet(self.new_folder(table, value))
         return True
 
-    def commit_layer(self, table: str, folder: str, parts: list[str], value: int | None, fresh: bool = False) -> None:
-        """Commit a layer folder holding the sub-folders ``parts`` (see the module docstring)."""
-        self._commit(table, "layer0" if fresh else "layer", folder, value, ",".join(parts))
+    def replace(self, table: str, df: DataFrame, value: int | None = None) -> None:
+        """Write ``df`` as the whole table, as of the load ``value``."""
+        df.write.parquet(self.new_folder(table, value, fresh=True))
 
-    def commit_folder(self, table: str, kind: str, path: str, value: int | None) -> bool:
-        """Commit a folder written elsewhere (``path`` may be empty for no rows).
+    def reset(self, table: str) -> None:
+        """Empty the table (older folders stay on disk, outside the table)."""
+        fs.create_empty(self.spark, f"{self.new_folder(table, None, fresh=True)}/{COMPLETE}")
 
-        An ``append`` whose value is already committed is skipped (False).
-        """
-        if kind == "append" and value in self.state(table).values:
-            return False
-        self._commit(table, kind, path, value)
-        return True
+    def apply(self, table: str, rows: DataFrame, is_open: Column, value: int, fresh: bool = False) -> None:
+        """Add what the load ``value`` made of the open rows: ``rows``, of which ``is_open`` can still change.
 
-    def reset(self, table: str, value: int | None = None) -> None:
-        """Empty the table (older folders stay on disk, outside the table)."""
-        self._commit(table, "reset", "", value)
+        They take the place of all open rows so far. ``fresh`` makes them the whole table.
+        """
+        rows.withColumn(OPEN, is_open).write.partitionBy(OPEN).parquet(self.new_folder(table, value, fresh))
 
     # -- reads --------------------------------------------------------------------
     def read(self, table: str, schema: StructType, seed: DataFrame | None = None) -> DataFrame:
-        """Committed rows; ``seed`` stands for the table until its first commit."""
+        """All rows of the table; ``seed`` stands for it until its first write."""
         st = self.state(table)
         if not st.exists:
             return seed if seed is not None else self.spark.createDataFrame([], schema)
-        paths = [p for p in st.paths if p]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*st.folders.values())
 
-    def value(self, table: str) -> int | None:
-        return self.state(table).value
+    def parts(self, table: str, schema: StructType, is_open: Column,
+              seed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        """(rows that stay as they are, open rows) of a table written by :meth:`apply`.
 
+        Every load's fixed rows count, and the open rows of the last one. ``seed`` holds the rows from
+        before the first load.
+        """
+        st = self.state(table)
+        seed = self.spark.createDataFrame([], schema) if seed is None or st.replaced else seed.select(*schema.names)
+        if not st.exists:
+            return seed.where(~is_open), seed.where(is_open)
+        fixed = self._part(list(st.folders.values()), schema).where(f"not {OPEN}").drop(OPEN)
+        return seed.where(~is_open).unionByName(fixed), self.newest(table, schema, only_open=True)
 
-OPEN_PART, FIXED_PART = "is_open=true", "is_open=false"
-
-
-def write_layer(store: TableStore, table: str, rows: DataFrame, is_open: Column, value: int | None,
-                fresh: bool = False) -> None:
-    """Write ``rows`` once, split by ``is_open`` into the rewritable and the fixed part, and commit."""
-    folder = store.new_folder(table, f"layer{value}")
-    rows.withColumn("is_open", is_open).write.partitionBy("is_open").parquet(folder)
-    parts = [p for p in (FIXED_PART, OPEN_PART) if fs.exists(store.spark, f"{folder}/{p}")]
-    store.commit_layer(table, folder, parts, value, fresh)
-
-
-def read_layers(store: TableStore, table: str, schema: StructType, seed_fixed: DataFrame | None,
-                seed_open: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """(fixed part, rewritable part) of a layered table; the seeds stand in until its first commit."""
-    spark = store.spark
-    st = store.state(table)
-    empty = spark.createDataFrame([], schema)
-    fixed_paths = [f"{folder}/{FIXED_PART}" for folder, parts in st.layers if FIXED_PART in parts]
-    fixed = [spark.read.schema(schema).parquet(*fixed_paths)] if fixed_paths else []
-    if seed_fixed is not None and not st.replaced:
-        fixed.insert(0, seed_fixed.select(*schema.names))
-    fixed_df = fixed[0] if fixed else empty
-    for extra in fixed[1:]:
-        fixed_df = fixed_df.unionByName(extra)
-    if st.layers:
-        folder, parts = st.layers[-1]
-        open_df = spark.read.schema(schema).parquet(f"{folder}/{OPEN_PART}") if OPEN_PART in parts else empty
-    elif st.exists or seed_open is None:
-        open_df = empty
-    else:
-        open_df = seed_open.select(*schema.names)
-    return fixed_df, open_df
+    def newest(self, table: str, schema: StructType, only_open: bool = False) -> DataFrame:
+        """The rows that the last :meth:`apply` wrote, or the open ones of them."""
+        st = self.state(table)
+        rows = self._part([st.folders[st.value]] if st.values else [], schema)
+        return (rows.where(OPEN) if only_open else rows).drop(OPEN)
+
+    def _part(self, folders, schema: StructType) -> DataFrame:
+        whole = StructType([*schema.fields, StructField(OPEN, BooleanType())])
+        if not folders:
+            return self.spark.createDataFrame([], whole)
+        version = next(iter(folders)).rsplit("/", 1)[0]
+        return self.spark.read.schema(whole).option("basePath", version).parquet(*folders).select(*whole.names)

@@ -120,6 +120,18 @@ def test_csv_load_job_records_files_and_quarantine(spark, sf_dir):
     assert {r["batch_id"] for r in loaded.select("batch_id").distinct().collect()} == {100000}
 
 
+def test_counts_of_a_load_equal_a_full_count(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        flow = travel_jobs._flow(spark, f"{data_root}/{folder}", "load_counts_test", seeds=False)
+        lines = spark.read.parquet(f"{data_root}/{folder}/travel_lines.parquet")
+        for batch in (1, 1, 2):
+            flow.load_files(lines, dt.datetime(2024, 10, batch), batch)
+        counted = [flow.loaded_files().count(), flow.raw().count(), flow.rejects().count()]
+        assert [tuple(r) for r in flow.loads().orderBy("batch_id").collect()] == [
+            (1, dt.datetime(2024, 10, 1), *counted), (2, dt.datetime(2024, 10, 2), 0, 0, 0)]
+        assert min(counted) > 0
+
+
 def test_large_plain_file_is_read_in_blocks(spark, tmp_path):
     """Line numbers run on over the blocks of a file; the lines are made up."""
     lines = [f"line {i}," + "x" * (i % 90) + ("\r" if i % 5 == 0 else "") for i in range(20_000)]

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from strata.llm.arrays import bound
 from strata.llm.storage import stored
 
+#: A key with more than one in FREQUENT of all rows is frequent, so there are fewer than FREQUENT such keys. Their
+#: rows are dealt out over SALTS tasks.
+FREQUENT = 1000
+SALTS = 64
+
 
 def remove_repeated_lines(docs: DataFrame, run: int = 3, words: int = 8, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
@@ -17,11 +22,12 @@ def remove_repeated_lines(docs: DataFrame, run: int = 3, words: int = 8, id_col:
     document with a smaller id, or further ahead in the same one, judged on the input.
 
     Winnowing picks the smallest line hash of every ``run`` consecutive lines as a fingerprint, so two
-    equal runs always share one. Windows whose fingerprint occurs once in the corpus are dropped; the
-    others are matched by a hash of their whole content, and the first window of each kind stays. A
-    longer run is cut as its overlapping windows. Shorter runs with enough words are their own
-    fingerprint. Counts and first positions are summed up before the shuffle, so a line that a third
-    of all documents share is a row a task.
+    equal runs always share one. The positions of fingerprints that occur again are joined, and each is
+    extended both ways to the windows that it stands for. Of windows with the same lines (two hashes of
+    each line) the first stays and the later ones go; a longer run goes as its overlapping windows.
+    Shorter runs with enough words are their own fingerprint. Counts and first positions are summed up
+    before the shuffle, and the positions of a line that a third of all documents share are spread over
+    many tasks.
 
     Returns the columns of ``docs`` with the shortened text and ``lines_removed`` (a column of that
     name is replaced). Null texts stay null. Rows equal in id and text count as one document and are
@@ -33,18 +39,15 @@ def remove_repeated_lines(docs: DataFrame, run: int = 3, words: int = 8, id_col:
     lines = F.split("text", "\n")
     solid = F.filter(lines, lambda x: F.trim(x) != "")
     hashed = rows.select("doc", F.transform(solid, lambda x: F.struct(
-        F.xxhash64(x).alias("hash"), F.regexp_count(x, F.lit(r"\S+")).alias("words"))).alias("lines")).where(F.size("lines") > 0)
-    windows = bound(F.col("lines.hash"), lambda v: F.flatten(F.array_compact(F.array(
-        *[windows_of(v, F.col("lines.words"), width, 0 if width == run else words) for width in range(1, run + 1)]))))
-    prints = stored(hashed.select("doc", windows.alias("windows")), "line-windows")
-
-    chosen = F.filter("windows", lambda w, i: (i == 0) | w.at.isNull() | ~w.at.eqNullSafe(F.try_element_at("windows", i).at))
-    repeated = (prints.select(F.explode(F.transform(chosen, lambda w: F.coalesce(w.smallest, w.content))).alias("smallest"))
-                .groupBy("smallest").count().where("count > 1").select("smallest"))
-    placed = (prints.select("doc", F.explode("windows").alias("w")).select("doc", "w.*")
-              .withColumn("smallest", F.coalesce("smallest", "content")).join(repeated, "smallest").select("doc", "start", "width", "content"))
-    first = placed.groupBy("content").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = (placed.join(first, "content").where(~F.struct("doc", "start").eqNullSafe(F.col("first")))
+        F.xxhash64(x).alias("hash"), F.hash(x).alias("other"), F.regexp_count(x, F.lit(r"\S+")).alias("words"))).alias("lines")).where(F.size("lines") > 0)
+    prints = bound(F.col("lines"), lambda lines: bound(lines["hash"], lambda hashes: bound(lines["words"], lambda counts: F.flatten(F.array_compact(
+        F.array(*[whole_windows(lines, counts, width, words) for width in range(1, run)], fingerprints(lines, hashes, run)))))))
+    prints = stored(hashed.select("doc", F.explode(prints).alias("p")).select("doc", "p.*"), "line-fingerprints")
+
+    repeated = stored(prints.groupBy("print").agg(F.count("*").alias("n")).where("n > 1"), "repeated-fingerprints")
+    placed = stored(spread_join(prints, repeated, "print").select("doc", F.explode("windows").alias("w")).select("doc", "w.*"), "repeated-windows")
+    first = stored(placed.groupBy("content").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("n")).where("n > 1"), "first-windows")
+    later = (spread_join(placed, first, "content").where(~F.struct("doc", "start").eqNullSafe(F.col("first")))
              .groupBy(F.xxhash64("doc").alias("key")).agg(F.collect_set(F.struct("start", "width")).alias("runs")))
 
     cut = rows.withColumn("key", F.xxhash64("doc")).join(later, "key", "left").withColumn("cut", F.when(
@@ -67,19 +70,45 @@ def without_runs(lines, runs):
     return bound(gone, join)
 
 
-def windows_of(lines, counts, width, words):
-    """All windows of ``width`` line hashes that hold at least ``words`` words, by the ``counts`` of the lines; null for shorter texts."""
-    starts = F.sequence(F.lit(1), F.size(lines) - (width - 1))
-    if words:
-        starts = F.filter(starts, lambda i: sum((counts[i + k] for k in range(width - 1)), counts[i - 1]) >= words)
-    return F.when(F.size(lines) >= width, F.transform(starts, lambda i: bound(F.slice(lines, i, width), lambda part: window(part, i, width, words > 0))))
-
-
-def window(lines, start, width, whole):
-    """A window of line hashes: its place, its smallest hash with that line's place, and a hash of the whole.
+def spread_join(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """``rows`` joined with ``keys``, which has each key once and the number ``n`` of its rows.
 
-    With ``whole`` there is no smallest hash, since the hash of the whole is the fingerprint.
+    The rows of frequent keys are dealt out by document, and those keys are sent to all of their tasks.
     """
-    smallest = F.lit(None).cast("long") if whole else F.array_min(lines)
-    return F.struct(start.alias("start"), F.lit(width).alias("width"), smallest.alias("smallest"),
-                    (start + F.array_position(lines, smallest)).alias("at"), F.xxhash64(lines).alias("content"))
+    total = keys.agg(F.sum("n")).first()[0] or 0
+    frequent = F.col("n") * FREQUENT > total
+    known = F.broadcast(keys.where(frequent).select(key, F.lit(SALTS).alias("tasks")))
+    dealt = rows.join(known, key, "left").withColumn("salt", F.pmod(F.xxhash64("doc"), F.coalesce("tasks", F.lit(1))).cast("int"))
+    salts = F.when(frequent, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    return dealt.join(keys.withColumn("salt", F.explode(salts)), [key, "salt"])
+
+
+def fingerprints(lines, hashes, run):
+    """The smallest hash of every ``run`` lines, once for each place, with the windows it stands for; null for shorter texts."""
+    starts = F.sequence(F.lit(1), F.size(lines) - (run - 1))
+    smallest = F.transform(starts, lambda i: bound(F.slice(hashes, i, run), lambda part: bound(F.array_min(part), lambda least: F.struct(
+        least.alias("hash"), (i + F.array_position(part, least)).alias("at")))))
+
+    def chosen(least):
+        """Windows with the same place of their smallest hash follow each other."""
+        new = F.filter(starts, lambda i: (i == 1) | (least[i - 1]["at"] != F.try_element_at(least, F.greatest(i - 1, F.lit(1)))["at"]))
+        return F.transform(new, lambda i: F.struct(least[i - 1]["hash"].alias("print"), F.transform(
+            F.filter(F.sequence(i, F.least(i + (run - 1), F.size(least))), lambda k: least[k - 1]["at"] == least[i - 1]["at"]),
+            lambda k: window(lines, k, run)).alias("windows")))
+
+    return F.when(F.size(lines) >= run, bound(smallest, chosen))
+
+
+def whole_windows(lines, counts, width, words):
+    """Windows of ``width`` lines that hold at least ``words`` words, each its own fingerprint; null for shorter texts."""
+    starts = F.filter(F.sequence(F.lit(1), F.size(lines) - (width - 1)),
+                      lambda i: sum((counts[i + k] for k in range(width - 1)), counts[i - 1]) >= words)
+    return F.when(F.size(lines) >= width, F.transform(starts, lambda i: bound(window(lines, i, width), lambda w: F.struct(
+        w["content"]["hash"].alias("print"), F.array(w).alias("windows")))))
+
+
+def window(lines, start, width):
+    """A window of lines: its place and two hashes of what it holds."""
+    part = F.slice(lines, start, width)
+    return F.struct(start.alias("start"), F.lit(width).alias("width"),
+                    F.struct(F.xxhash64(part["hash"]).alias("hash"), F.hash(part["other"]).alias("other")).alias("content"))

@@ -49,6 +49,14 @@ def test_short_runs_with_many_words(docs_of):
     assert {r[0]: r[2] for r in got} == {1: 0, 2: 1, 3: 1, 4: 0, 5: 2, 6: 0, 7: 0, 8: 0, 9: 2, 10: 2}
 
 
+def test_a_text_of_very_many_lines(docs_of):
+    # Made-up lines: the time for a text must not grow with the square of its lines.
+    lines = [f"line {i} of a long list with enough words" if i % 3 else "-" for i in range(100_000)]
+    rows = [(1, "\n".join(lines)), (2, "\n".join(lines[70_000:70_100])), (3, "\n".join(["new", *lines[5:9], "end"]))]
+    got = {r.doc_id: r.lines_removed for r in remove_repeated_lines(docs_of(rows)).select("doc_id", "lines_removed").collect()}
+    assert got == {1: 0, 2: 100, 3: 4}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_whole_table(spark, data_root, folder):
     docs = spark.read.parquet(f"{data_root}/{folder}/documents.parquet")

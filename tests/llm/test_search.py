@@ -75,3 +75,22 @@ def test_few_documents_are_scored_in_full():
     assert ids.tolist() == np.lexsort((np.arange(4000), -whole))[:5].tolist()
     assert scores.tolist() == whole[ids].tolist()
     assert sum(finished) < 400
+
+
+def test_only_the_best_are_scored_twice():
+    """The words are made up: texts of very different lengths that share many of them."""
+    draw = np.random.default_rng(3)
+    texts = [" ".join(f"word{j}" for j in draw.zipf(1.3, 20 + i % 50 * 30) % 3000).encode() for i in range(1000)]
+    shard, finished = Shard(postings_of(np.arange(1000), texts), 750.0), []
+    finish = shard.finish
+    shard.finish = lambda docs: finished.append(len(docs)) or finish(docs)
+    for text in texts[::100]:
+        places = np.searchsorted(shard.terms, np.unique(terms_of(text)))
+        idf = np.log(1 + (1000 - shard.ends[places] + shard.starts[places] + 0.5) / (shard.ends[places] - shard.starts[places] + 0.5))
+        ids, scores = shard.top(places, idf, 5)
+        shard.idf[places] = idf
+        whole = np.round(finish(np.argsort(shard.ids)), 6)
+        shard.idf[places] = 0
+        assert ids.tolist() == np.lexsort((np.arange(1000), -whole))[:5].tolist()
+        assert scores.tolist() == whole[ids].tolist()
+    assert sum(finished) <= 60

@@ -148,3 +148,26 @@ def test_raw_change_feed_drives_the_history_load(spark, odd_dir):
         change_feed.run_available(spark, f"{ws}/raw", TRAVEL_RAW_SCHEMA, f"{ws}/_ck", sink)
     assert rows(flow.history()) == rows(travel_history.apply_loads(history, raw))
     assert rows(flow.latest()) == rows(travel_latest.merge_loads(latest, raw))
+
+
+def test_many_files_move_at_once(spark):
+    import threading
+
+    from strata.sources import fs
+
+    root, threads = tempfile.mkdtemp(prefix="moves-"), set()
+    for n in range(200):
+        _write(root, f"in/f {n}%2F.csv", [str(n)])
+    moves = [(f"{root}/in/f {n}%2F.csv", f"{root}/out{n % 2}/f {n}.csv") for n in range(201)]  # the last one is not there
+
+    class Watched(str):
+        def rsplit(self, *args):
+            threads.add(threading.get_ident())
+            return super().rsplit(*args)
+
+    assert fs.move_all(spark, ((src, Watched(dst)) for src, dst in moves)) == 200
+    assert len(threads) > 1
+    assert os.listdir(f"{root}/in") == [] or all(f.endswith(".crc") for f in os.listdir(f"{root}/in"))
+    for n in range(200):
+        assert open(f"{root}/out{n % 2}/f {n}.csv").read() == f"{n}\n"
+    assert fs.move_all(spark, []) == 0 and not fs.move(spark, *moves[0])

@@ -94,3 +94,18 @@ def test_only_the_best_are_scored_twice():
         assert ids.tolist() == np.lexsort((np.arange(1000), -whole))[:5].tolist()
         assert scores.tolist() == whole[ids].tolist()
     assert sum(finished) <= 60
+
+
+def test_queries_asked_together_share_common_terms():
+    """The words are made up: each of 40 subjects has its own, so none of them is in many documents."""
+    draw = np.random.default_rng(5)
+    texts = [" ".join(f"subject{i % 40}word{j}" for j in draw.integers(0, 30, 60)).encode() for i in range(2000)]
+    shard = Shard(postings_of(np.arange(2000), texts), 60.0)
+    terms = [np.searchsorted(shard.terms, np.unique(terms_of(text))) for text in texts[::40]]
+    idf = [np.log(1 + (2000 - shard.found[mine] + 0.5) / (shard.found[mine] + 0.5)) for mine in terms]
+    shared = shard.shared(terms, idf)
+    assert all(len(rare) == 0 for rare, *_ in shared)
+    together = [shard.top(*query, 5, 0.0, part) for *query, part in zip(terms, idf, shared)]
+    for query, (ids, scores) in zip(zip(terms, idf), together):
+        alone = shard.top(*query, 5)
+        assert ids.tolist() == alone[0].tolist() and scores.tolist() == alone[1].tolist()
